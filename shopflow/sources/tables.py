@@ -54,11 +54,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream read of one table: files named ``<name>.parquet`` (or matching
-    ``<name>*.parquet`` parts) landing in ``root``, under the declared schema."""
+                 max_files_per_trigger: int | None = None, glob: str | None = None
+                 ) -> DataFrame:
+    """Stream read of one table: Parquet files landing in ``root`` whose names
+    match ``glob`` (by default ``<name>.parquet``), under the declared schema."""
     reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", glob or f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
