@@ -51,3 +51,45 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         outer = outer.withColumn(prefix + v, F.col("_other")[v])
     outer = outer.drop("_other")
     return inner.unionByName(outer).drop("_bucket", "_has")
+
+
+def fill_from_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                         bucket: Column, out: str, direction: str = "forward") -> DataFrame:
+    """Add ``out``: the nearest non-null ``value`` at or before (``forward``) or at or
+    after (``backward``) each row within its key, in ``order``.
+
+    Like :func:`with_neighbour`, the window runs per (key, bucket); values
+    carried across bucket edges come from a one-row-per-bucket table.
+    """
+    keys, order = list(keys), list(order)
+    fwd = direction == "forward"
+    b = df.withColumn("_bucket", bucket)
+    ordered = [F.col(c) if fwd else F.col(c).desc() for c in order]
+    w = (Window.partitionBy(*keys, "_bucket").orderBy(*ordered)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    b = b.withColumn("_local", F.last(F.col(value), ignorenulls=True).over(w))
+    tagged = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value)
+                                                        .alias("_v")))
+    edge = b.groupBy(*keys, "_bucket").agg((F.max(tagged) if fwd else F.min(tagged)).alias("_e"))
+    wb = (Window.partitionBy(*keys).orderBy(F.col("_bucket") if fwd else F.col("_bucket").desc())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    edge = edge.select(*keys, "_bucket",
+                       F.last(F.col("_e._v"), ignorenulls=True).over(wb).alias("_carry"))
+    return (b.join(edge, [*keys, "_bucket"], "left")
+            .withColumn(out, F.coalesce("_local", "_carry"))
+            .drop("_bucket", "_local", "_carry"))
+
+
+def position_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                    out: str = "position") -> DataFrame:
+    """0-based position of every row within its key under ``order`` (a total order)."""
+    keys, order = list(keys), list(order)
+    b = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order])
+    b = b.withColumn("_local", F.row_number().over(w) - 1)
+    sizes = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_before"))
+    return (b.join(sizes, [*keys, "_bucket"])
+            .withColumn(out, (F.col("_local") + F.col("_before")).cast("bigint"))
+            .drop("_bucket", "_local", "_before"))
