@@ -1,0 +1,261 @@
+"""General relational operators: projections, filters, joins, set operations,
+keyed aggregates, sorting and partition profiling.
+
+These are the building blocks the jobs are written in.  Each is a thin,
+named composition of DataFrame operations with the semantics spelled out
+(which rows survive, how duplicates and nulls behave), so a job reads as a
+sequence of intentions while Catalyst still sees one declarative plan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shopflow.operators.sizing import broadcast_if_small
+
+
+# ---------------------------------------------------------------- projections and filters
+
+def project(df: DataFrame, exprs: Mapping[str, Column | str]) -> DataFrame:
+    """Select and compute named columns in the given order."""
+    return df.select(*[(F.col(e) if isinstance(e, str) else e).alias(n) for n, e in exprs.items()])
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows where the predicate is true (null counts as false)."""
+    p = F.expr(predicate) if isinstance(predicate, str) else predicate
+    return df.where(F.coalesce(p, F.lit(False)))
+
+
+def flat_map_values(df: DataFrame, col: str, sep: str = " ", out: str | None = None) -> DataFrame:
+    """One row per token of ``col`` split on ``sep`` (a literal), other columns kept."""
+    import re
+    return df.withColumn(out or col, F.explode(F.split(F.col(col), re.escape(sep))))
+
+
+# ---------------------------------------------------------------- joins
+
+def inner_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Equi-join; duplicate keys multiply."""
+    return left.join(right, list(on), "inner")
+
+
+def left_join(left: DataFrame, right: DataFrame, on: Sequence[str],
+              fill: Mapping[str, object] | None = None) -> DataFrame:
+    """Keep every left row; optionally default the missing right side's columns."""
+    out = left.join(right, list(on), "left")
+    return out.fillna(dict(fill)) if fill else out
+
+
+def right_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    return left.join(right, list(on), "right")
+
+
+def full_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    return left.join(right, list(on), "full")
+
+
+def cross_join(left: DataFrame, right: DataFrame, max_right_rows: int = 10_000) -> DataFrame:
+    """Cartesian product with a small right side, refused when the right side is not bounded.
+
+    The output has |left| x |right| rows; the right side must hold at most
+    ``max_right_rows`` rows (checked), and is broadcast.
+    """
+    if right.limit(max_right_rows + 1).count() > max_right_rows:
+        raise ValueError("cross_join needs a right side of at most %d rows" % max_right_rows)
+    return left.crossJoin(F.broadcast(right))
+
+
+def cogroup(left: DataFrame, right: DataFrame, key: str, left_value: str, right_value: str
+            ) -> DataFrame:
+    """Per key in either input, the sorted value lists of both; an absent side is empty."""
+    lv = left.groupBy(key).agg(F.array_sort(F.collect_list(left_value)).alias("left_values"))
+    rv = right.groupBy(key).agg(F.array_sort(F.collect_list(right_value)).alias("right_values"))
+    return lv.join(rv, key, "full").select(
+        key, F.coalesce("left_values", F.array().cast(lv.schema["left_values"].dataType))
+        .alias("left_values"),
+        F.coalesce("right_values", F.array().cast(rv.schema["right_values"].dataType))
+        .alias("right_values"))
+
+
+def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[Column],
+             right_order: Sequence[Column]) -> DataFrame:
+    """Pair the i-th row of each side in the given orders; unequal lengths are an error."""
+    from shopflow.operators.ranking import global_ordinal
+    li = global_ordinal(left, left_order, "_i")
+    ri = global_ordinal(right, right_order, "_i")
+    counts = li.agg(F.count(F.lit(1))).first()[0], ri.agg(F.count(F.lit(1))).first()[0]
+    if counts[0] != counts[1]:
+        raise ValueError(f"zip_rows needs equal lengths, got {counts[0]} and {counts[1]}")
+    return li.join(ri, "_i").drop("_i")
+
+
+def exclude_keys(df: DataFrame, blocklist: DataFrame, key: str,
+                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Drop rows whose key is listed (an anti-join; the list is broadcast when small)."""
+    return df.join(broadcast_if_small(blocklist.select(key).distinct(), max_broadcast_rows), key,
+                   "left_anti")
+
+
+# ---------------------------------------------------------------- set operations
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; duplicates kept."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows present in both."""
+    return a.intersect(b)
+
+
+def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of ``a`` with no equal row in ``b``, keeping ``a``'s duplicates (nulls compare equal)."""
+    cond = None
+    for c in a.columns:
+        term = a[c].eqNullSafe(b[c])
+        cond = term if cond is None else cond & term
+    return a.join(b, cond, "left_anti")
+
+
+# ---------------------------------------------------------------- aggregates
+
+def reduce_by_key(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """Associative reduction per key, partial on the map side then final."""
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def count_by(df: DataFrame, cols: Sequence[str] = ()) -> DataFrame:
+    """Row count overall (no columns) or per distinct value of ``cols``."""
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
+
+
+def group_values(df: DataFrame, key: Column | str, value: str) -> DataFrame:
+    """Sorted list of values per key (or per computed key)."""
+    k = F.col(key) if isinstance(key, str) else key
+    return df.groupBy(k.alias("key")).agg(F.array_sort(F.collect_list(value)).alias("values"))
+
+
+def fold_all(df: DataFrame, col: str, agg: str = "sum", zero: object = None) -> DataFrame:
+    """Whole-table reduction, combined once with an optional seed value."""
+    fn = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count}[agg]
+    r = fn(col)
+    if zero is not None:
+        if agg in ("sum", "count"):
+            r = F.coalesce(r, F.lit(0)) + F.lit(zero)
+        else:
+            r = (F.least if agg == "min" else F.greatest)(r, F.lit(zero))
+    return df.agg(r.alias(f"{agg}_{col}"))
+
+
+def two_level_aggregate(df: DataFrame, key: str, bucket: str, inner: Column, outer: str = "sum"
+                        ) -> DataFrame:
+    """One aggregate per (key, bucket), a second across buckets (e.g. sum of maxima)."""
+    fn = {"sum": F.sum, "min": F.min, "max": F.max, "avg": F.avg}[outer]
+    first = df.groupBy(key, bucket).agg(inner.alias("_inner"))
+    return first.groupBy(key).agg(fn("_inner").alias("value"))
+
+
+def mean_by_key(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Sum, count and floating-point mean per key."""
+    return df.groupBy(key).agg(F.sum(col).alias("sum"), F.count(col).alias("count"),
+                               F.avg(col).cast("double").alias("mean"))
+
+
+def count_distinct_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Exact multi-column distinct count per key.
+
+    Distinct key+value rows are formed first, so no group's distinct set is
+    held in one hash set.
+    """
+    return (df.select(*keys, *cols).where(F.coalesce(*[F.col(c).isNotNull() for c in cols]))
+            .distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_count")))
+
+
+def group_concat_distinct(df: DataFrame, keys: Sequence[str], col: str, sep: str = ","
+                          ) -> DataFrame:
+    """Sorted distinct strings per group joined by ``sep``."""
+    return df.groupBy(*keys).agg(F.array_join(F.array_sort(F.collect_set(col)), sep).alias(col))
+
+
+def named_counters(df: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """Several named counts in one pass, safe under task retries (unlike accumulators)."""
+    return df.agg(*[F.count_if(c).alias(n) for n, c in conditions.items()])
+
+
+def word_count(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
+    """Token frequencies, most frequent first; empty tokens dropped."""
+    import re
+    words = df.select(F.explode(F.split(F.col(col), re.escape(sep))).alias("word")).where(
+        F.col("word") != "")
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count")).orderBy(
+        F.col("count").desc(), "word")
+
+
+def to_lookup(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
+    """One value per key: the value of the row with the greatest ``order``."""
+    return df.groupBy(key).agg(F.max_by(value, order).alias(value))
+
+
+# ---------------------------------------------------------------- window functions
+
+def running_total(df: DataFrame, key: str, order: str, col: str, out: str = "running") -> DataFrame:
+    """Cumulative sum over a RANGE frame: rows with the same order value share one total."""
+    w = Window.partitionBy(key).orderBy(order).rangeBetween(Window.unboundedPreceding,
+                                                            Window.currentRow)
+    return df.withColumn(out, F.sum(col).over(w))
+
+
+def partition_total(df: DataFrame, key: str, col: str, out: str = "total") -> DataFrame:
+    return df.withColumn(out, F.sum(col).over(Window.partitionBy(key)))
+
+
+def moving_sum(df: DataFrame, key: str, order: Sequence[str], col: str, preceding: int = 1,
+               out: str = "moving") -> DataFrame:
+    """Sum over the current row and ``preceding`` earlier rows; ``order`` must be total."""
+    w = Window.partitionBy(key).orderBy(*order).rowsBetween(-preceding, 0)
+    return df.withColumn(out, F.sum(col).over(w))
+
+
+def change_points(df: DataFrame, key: str, order: Sequence[str], col: str) -> DataFrame:
+    """The row before each change of ``col`` within a key; last rows and nulls emit nothing."""
+    w = Window.partitionBy(key).orderBy(*order)
+    return (df.withColumn("_next", F.lead(col).over(w))
+            .where(F.col("_next") != F.col(col)).drop("_next"))
+
+
+# ---------------------------------------------------------------- sorting
+
+def sort_rows(df: DataFrame, *keys: Column) -> DataFrame:
+    return df.orderBy(*keys)
+
+
+def secondary_sort(df: DataFrame, first: str, second: str) -> DataFrame:
+    """Descending lexicographic order on (first, second)."""
+    return df.orderBy(F.col(first).desc(), F.col(second).desc())
+
+
+def top_k(df: DataFrame, order: Sequence[Column], k: int = 3) -> DataFrame:
+    """The ``k`` first rows under ``order`` (a distributed take-ordered)."""
+    return df.orderBy(*order).limit(k)
+
+
+# ---------------------------------------------------------------- partitioning
+
+def partition_profile(df: DataFrame, n: int, keys: Sequence[str] = (), how: str = "hash"
+                      ) -> DataFrame:
+    """Rows per partition after redistributing by hash, round-robin or merge (a skew report)."""
+    if how == "hash":
+        moved = df.repartition(n, *keys) if keys else df.repartition(n)
+    elif how == "range":
+        moved = df.repartitionByRange(n, *keys)
+    else:
+        moved = df.coalesce(n)
+    return moved.groupBy(F.spark_partition_id().alias("partition")).agg(
+        F.count(F.lit(1)).alias("rows"))

@@ -58,8 +58,18 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  ) -> DataFrame:
     """Stream read of one table: Parquet files landing in ``root`` whose names
     match ``glob`` (by default ``<name>.parquet``), under the declared schema."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}.parquet"))
+    folder, pattern = root, glob or f"{name}.parquet"
+    if glob is None and _is_dir(spark, table_path(root, name)):
+        # a table stored as a folder of part files: stream the folder itself
+        folder, pattern = table_path(root, name), "*.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(folder)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
