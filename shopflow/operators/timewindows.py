@@ -1,20 +1,25 @@
 """Event-time windows shared by batch and streaming jobs.
 
 Sliding windows are computed from panes: rows are first aggregated per key
-and per ``slide``-sized tumbling pane, and each pane is then added to the
-``size / slide`` windows covering it.  Spark's own sliding ``window`` copies
-every input row once per covering window (720 copies for a one-hour window
-sliding by five seconds); panes copy only the pre-aggregated pane rows.
-``size`` must be a multiple of ``slide``.
+and per ``slide``-sized tumbling pane (a partial aggregate, so a hot key is
+reduced on the map side).  Each pane then emits exactly the windows whose
+first non-empty pane it is, with values merged from the panes that follow
+it within one window length.  Spark's own sliding ``window`` copies every
+input row once per covering window (720 copies for a one-hour window
+sliding by five seconds) and shuffles all copies; here only the pane
+partials are shuffled, and each output row is produced once, in place.
+``size`` must be a multiple of ``slide``; windows are aligned to the epoch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MERGES = ("sum", "min", "max")
+
 
 def seconds(duration: str) -> int:
     """'1 hour', '5 minutes', '10 seconds', '2 days' -> seconds."""
@@ -33,38 +38,70 @@ def tumbling(df: DataFrame, ts: str, size: str, keys: Sequence[str], aggs: Seque
                       *[c for c in out.columns if c not in ("_w", *keys)])
 
 
-def sliding_sum(df: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str],
-                pane_aggs: Sequence[Column], merge_aggs: Sequence[Column]) -> DataFrame:
-    """Sliding-window aggregate from pane partials.
+def pane_partials(df: DataFrame, ts: str, slide_s: int, keys: Sequence[str],
+                  measures: Mapping[str, tuple[Column, str]]) -> DataFrame:
+    """Partial aggregates per key and pane; ``_p`` is the pane start in epoch seconds."""
+    pane = (F.floor(F.unix_micros(ts) / (slide_s * 1_000_000)) * slide_s).cast("bigint")
+    return df.groupBy(*keys, pane.alias("_p")).agg(
+        *[agg.alias(name) for name, (agg, _) in measures.items()])
+
+
+def windows_from_panes(panes: DataFrame, keys: Sequence[str], size_s: int, slide_s: int,
+                       merges: Mapping[str, str], ends: tuple[int | None, int | None] = (None, None)
+                       ) -> DataFrame:
+    """Sliding windows from pane partials (columns ``_p`` and the merged names).
 
-    ``pane_aggs`` build named partials per (pane, keys); ``merge_aggs`` combine
-    those partials per (window, keys) and must be associative (sum of counts,
-    min of minima, ...).  Output: window_start, window_end, keys, merged values.
-    Works on batch and streaming frames; a stream needs a watermark on ``ts``.
+    Every window with at least one non-empty pane appears once.  ``ends``
+    optionally keeps only windows whose end (epoch seconds) lies in
+    ``(lo, hi]``, so closed windows can be emitted batch by batch.
     """
-    size_s, slide_s = seconds(size), seconds(slide)
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
-    panes = df.groupBy(F.window(ts, slide).alias("_pane"), *keys).agg(*pane_aggs)
-    if df.isStreaming:
-        windows = (panes.groupBy(F.window(F.window_time("_pane"), size, slide).alias("_w"), *keys)
-                   .agg(*merge_aggs))
-        return windows.select(F.col("_w.start").alias("window_start"),
-                              F.col("_w.end").alias("window_end"), *keys,
-                              *[c for c in windows.columns if c not in ("_w", *keys)])
-    k = size_s // slide_s
-    pane_start = F.unix_seconds(F.col("_pane.start"))
-    spread = panes.withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).withColumn(
-        "window_start", F.timestamp_seconds(pane_start - F.col("_i") * F.lit(slide_s)))
-    windows = spread.groupBy("window_start", *keys).agg(*merge_aggs)
-    return windows.select("window_start",
-                          (F.col("window_start") + F.expr(f"INTERVAL {size_s} SECONDS"))
-                          .alias("window_end"), *keys,
-                          *[c for c in windows.columns if c not in ("window_start", *keys)])
+    ordered = Window.partitionBy(*keys).orderBy("_p")
+    ahead = ordered.rangeBetween(0, size_s - slide_s)
+    names = list(merges)
+    items = F.collect_list(F.struct("_p", *names)).over(ahead)
+    first_start = F.col("_p") - size_s + slide_s
+    prev = F.lag("_p").over(ordered)
+    lo_start = F.when(prev.isNull(), first_start).otherwise(F.greatest(first_start,
+                                                                       prev + slide_s))
+    spread = panes.select(*keys, "_p", items.alias("_items"), lo_start.alias("_lo"))
+    starts = F.sequence(F.col("_lo"), F.col("_p"), F.lit(slide_s).cast("bigint"))
+
+    def value(s, name, kind):
+        inside = F.filter("_items", lambda x: x["_p"] < s + size_s)
+        vals = F.transform(inside, lambda x: x[name])
+        if kind == "sum":
+            return F.aggregate(vals, F.lit(0).cast("bigint"), lambda a, v: a + v)
+        return F.array_min(vals) if kind == "min" else F.array_max(vals)
+
+    windows = F.transform(starts, lambda s: F.struct(
+        s.alias("_s"), *[value(s, n, k).alias(n) for n, k in merges.items()]))
+    out = spread.select(*keys, F.explode(windows).alias("_w")).select(*keys, "_w.*")
+    lo, hi = ends
+    if lo is not None:
+        out = out.where(F.col("_s") + size_s > lo)
+    if hi is not None:
+        out = out.where(F.col("_s") + size_s <= hi)
+    return out.select(F.timestamp_seconds("_s").alias("window_start"),
+                      F.timestamp_seconds(F.col("_s") + size_s).alias("window_end"), *keys,
+                      *names)
+
+
+def sliding(df: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str],
+            measures: Mapping[str, tuple[Column, str]]) -> DataFrame:
+    """Sliding-window aggregates ``[start, start + size)``, start a multiple of ``slide``.
+
+    ``measures`` maps an output name to (pane aggregate, merge), the merge
+    being 'sum', 'min' or 'max' of the pane values.
+    """
+    size_s, slide_s = seconds(size), seconds(slide)
+    panes = pane_partials(df, ts, slide_s, keys, measures)
+    return windows_from_panes(panes, keys, size_s, slide_s,
+                              {n: m for n, (_, m) in measures.items()})
 
 
 def sliding_count(df: DataFrame, ts: str, size: str, slide: str, keys: Sequence[str],
                   name: str = "count") -> DataFrame:
-    """Rows per key and sliding window ``[start, start + size)``, start a multiple of ``slide``."""
-    return sliding_sum(df, ts, size, slide, keys, [F.count(F.lit(1)).alias("_c")],
-                       [F.sum("_c").cast("bigint").alias(name)])
+    """Rows per key and sliding window."""
+    return sliding(df, ts, size, slide, keys, {name: (F.count(F.lit(1)), "sum")})

@@ -83,18 +83,13 @@ def ad_clicks_by_province(spark: SparkSession, root: str, size: str = "1 hour",
     stream = (job.source(f"{job.job_dir}/passing", glob="*.parquet")
               .withColumn("click_time", F.timestamp_seconds("timestamp"))
               .withWatermark("click_time", delay))
-    counts = sliding_count(stream, "click_time", size, slide, ["province"], "click_count")
-
-    def start():
-        return (counts.writeStream.format("parquet").outputMode("append")
-                .option("path", job.output).option("checkpointLocation", job.checkpoint)
-                .trigger(availableNow=True).start())
-
+    from shopflow.streaming.panes import SlidingWindowStream
     from shopflow.streaming.replay import END_OF_INPUT_SECONDS
-    job.run(start, {"user_id": 0, "ad_id": 0, "province": "", "city": None,
-                    "timestamp": END_OF_INPUT_SECONDS})
-    return spark.read.parquet(job.output).select("window_start", "window_end", "province",
-                                                 "click_count")
+    windows = SlidingWindowStream(job, stream, "click_time", size, slide, ["province"],
+                                  {"click_count": (F.count(F.lit(1)), "sum")})
+    out = windows.run({"user_id": 0, "ad_id": 0, "province": "", "city": None,
+                       "timestamp": END_OF_INPUT_SECONDS})
+    return out.select("window_start", "window_end", "province", "click_count")
 
 
 def ad_clicks_by_province_batch(spark: SparkSession, root: str, size: str = "1 hour",
@@ -204,7 +199,7 @@ def moving_two_day_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_tolerant_count(spark: SparkSession, root: str, size: str = "1 minute",
-                        lateness: str = "60 seconds", rows_per_file: int = 500,
+                        lateness: str = "60 seconds", rows_per_file: int | None = None,
                         job_dir: str | None = None) -> DataFrame:
     """Per-minute click counts that accept rows up to ``lateness`` late and revise the window.
 

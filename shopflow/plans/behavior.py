@@ -46,29 +46,22 @@ def hot_items(spark: SparkSession, root: str, size: str = "1 hour", slide: str =
               n: int = 3, delay: str = LIVE_DELAY, job_dir: str | None = None) -> DataFrame:
     """Whole streaming job: the hot-items ranking from the behaviour log read as a stream.
 
-    Views are counted per item and sliding window in append mode behind an
+    The stream counts views per item and five-minute pane behind an
     event-time watermark of ``delay`` (long enough for the log's late rows);
-    each closed window's counts arrive in one micro-batch, which is ranked
-    and appended to the output table.  Progress is checkpointed, so a
-    restart neither loses nor recounts rows.
+    each window whose end the watermark has passed is counted once from the
+    closed panes, ranked, and appended to the output table.  Progress is
+    checkpointed, so a restart neither loses nor recounts rows.
     """
+    from shopflow.streaming.panes import SlidingWindowStream
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "hot-items"), "behavior_log")
     stream = views(job.source(root)).withWatermark("event_time", delay)
-    counts = sliding_count(stream, "event_time", size, slide, ["item_id"], "view_count")
-
-    def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        rank_hot_items(batch, n).write.mode("overwrite").parquet(
-            f"{job.output}/batch_id={batch_id}")
-
-    def start():
-        return (counts.writeStream.foreachBatch(rank_batch).outputMode("append")
-                .option("checkpointLocation", job.checkpoint)
-                .trigger(availableNow=True).start())
-
-    job.run(start, {"user_id": 0, "item_id": 0, "category_id": None, "behavior": "pv",
-                    "timestamp": END_OF_INPUT_SECONDS})
-    return spark.read.parquet(job.output).select("window_end", "rank", "item_id", "view_count")
+    windows = SlidingWindowStream(job, stream, "event_time", size, slide, ["item_id"],
+                                  {"view_count": (F.count(F.lit(1)), "sum")},
+                                  lambda w: rank_hot_items(w, n))
+    out = windows.run({"user_id": 0, "item_id": 0, "category_id": None, "behavior": "pv",
+                       "timestamp": END_OF_INPUT_SECONDS})
+    return out.select("window_end", "rank", "item_id", "view_count")
 
 
 def page_views_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -180,8 +180,8 @@ def bag_of_words(spark: SparkSession, root: str) -> DataFrame:
                                              "term_count")
 
 
-def topic_model(spark: SparkSession, root: str, k: int = 50, vocab_size: int = 1 << 14,
-                max_iter: int = 20, seed: int = SEED) -> DataFrame:
+def topic_model(spark: SparkSession, root: str, k: int = 50, vocab_size: int = 1 << 13,
+                max_iter: int = 10, seed: int = SEED) -> DataFrame:
     """Topic mixture per document (online LDA over word counts); weights sum to 1."""
     docs = doc_tokens(spark, root).where(F.size("tokens") > 0)
     cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size).fit(docs)

@@ -219,7 +219,7 @@ def newest_per_order(events: DataFrame) -> DataFrame:
                     F.col("_n.tx_id").alias("tx_id"), F.col("_n.event_time").alias("event_time")))
 
 
-def latest_order_state(spark: SparkSession, root: str, rows_per_file: int = 500,
+def latest_order_state(spark: SparkSession, root: str, rows_per_file: int | None = None,
                        job_dir: str | None = None) -> DataFrame:
     """Keyed snapshot of the newest event per order, merged micro-batch by micro-batch.
 

@@ -76,13 +76,24 @@ def write_lines(df: DataFrame, path: str, line: Column) -> None:
     df.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def land_in_chunks(df: DataFrame, folder: str, name: str, rows_per_file: int) -> None:
+def land_in_chunks(df: DataFrame, folder: str, name: str, rows_per_file: int | None = None,
+                   batches: int = 6) -> int:
     """Write ``df`` as Parquet files of at most ``rows_per_file`` rows each.
 
     Read back with ``maxFilesPerTrigger = 1``, each micro-batch then holds at
     most ``rows_per_file`` rows: a per-trigger row cap for file sources.
+    Without an explicit cap, the cap spreads the rows over about ``batches``
+    files.  Returns the cap used.
     """
-    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    cap = rows_per_file or rows_for_batches(df, batches)
+    df.write.mode("overwrite").option("maxRecordsPerFile", cap).parquet(folder)
+    return cap
+
+
+def rows_for_batches(df: DataFrame, batches: int) -> int:
+    """A per-file row cap that spreads ``df`` over about ``batches`` files."""
+    n = df.count()
+    return max(1, -(-n // max(1, batches)))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,

@@ -32,17 +32,13 @@ def promotions(events: DataFrame) -> DataFrame:
 
 def _marketing_job(spark: SparkSession, root: str, keys: list[str], size: str, slide: str,
                    delay: str, label: str, job_dir: str | None) -> DataFrame:
+    from shopflow.streaming.panes import SlidingWindowStream
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, label), "marketing_events")
     stream = promotions(job.source(root)).withWatermark("event_time", delay)
-    counts = sliding_count(stream, "event_time", size, slide, keys, "event_count")
-
-    def start():
-        return (counts.writeStream.format("parquet").outputMode("append")
-                .option("path", job.output).option("checkpointLocation", job.checkpoint)
-                .trigger(availableNow=True).start())
-    job.run(start, MARKETING_MARKER)
-    return spark.read.parquet(job.output)
+    windows = SlidingWindowStream(job, stream, "event_time", size, slide, keys,
+                                  {"event_count": (F.count(F.lit(1)), "sum")})
+    return windows.run(MARKETING_MARKER)
 
 
 def marketing_totals(spark: SparkSession, root: str, size: str = "1 hour",
@@ -50,9 +46,9 @@ def marketing_totals(spark: SparkSession, root: str, size: str = "1 hour",
                      job_dir: str | None = None) -> DataFrame:
     """Whole streaming job: promotion events (uninstalls excluded) per sliding window.
 
-    Pane partials keep the stream's state to one row per ten-second pane
-    instead of 360 copies of every event; each window is appended once,
-    when the watermark passes its end.
+    The stream's state is one partial count per ten-second pane instead of
+    360 copies of every event; each window is appended once, computed from
+    the closed panes when the watermark passes its end.
     """
     out = _marketing_job(spark, root, [], size, slide, delay, "marketing-totals", job_dir)
     return out.select("window_start", "window_end", "event_count")
@@ -82,7 +78,7 @@ def ingest_files(spark: SparkSession, folder: str, table: str, out: str, checkpo
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def stream_file_ingest(spark: SparkSession, root: str, rows_per_file: int = 5000,
+def stream_file_ingest(spark: SparkSession, root: str, rows_per_file: int | None = None,
                        job_dir: str | None = None) -> DataFrame:
     """Behaviour-log files ingested as they land, one file per trigger, restartable."""
     job = job_dir or work_dir(spark, "stream-file-ingest")
@@ -101,7 +97,7 @@ def two_waves(df: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
     return (first, second)
 
 
-def resumable_behavior_count(spark: SparkSession, root: str, rows_per_file: int = 2000,
+def resumable_behavior_count(spark: SparkSession, root: str, rows_per_file: int | None = None,
                              job_dir: str | None = None) -> DataFrame:
     """All-time event count per behaviour, surviving a stop and restart midway.
 
@@ -114,6 +110,8 @@ def resumable_behavior_count(spark: SparkSession, root: str, rows_per_file: int
     job = job_dir or work_dir(spark, "resumable-behavior-count")
     log = read_table(spark, root, "behavior_log")
     first, second = two_waves(log, "timestamp")
+    from shopflow.sources.files import rows_for_batches
+    rows_per_file = rows_per_file or rows_for_batches(log, 6)
     first.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(f"{job}/landing")
     counts = (spark.readStream.schema(SCHEMAS["behavior_log"]).option("pathGlobFilter", "*.parquet")
               .option("maxFilesPerTrigger", "1").parquet(f"{job}/landing")
@@ -134,7 +132,7 @@ def resumable_behavior_count(spark: SparkSession, root: str, rows_per_file: int
 
 
 def early_window_results(spark: SparkSession, root: str, size: str = "1 hour",
-                         rows_per_file: int = 2000, delay: str = "1 day",
+                         rows_per_file: int | None = None, delay: str = "1 day",
                          job_dir: str | None = None) -> DataFrame:
     """Hourly view counts published before each window closes.
 
@@ -170,7 +168,7 @@ def early_window_results(spark: SparkSession, root: str, size: str = "1 hour",
                             (F.col("batch_id") == last).alias("is_latest"))
 
 
-def per_batch_counts(spark: SparkSession, root: str, rows_per_file: int = 1000,
+def per_batch_counts(spark: SparkSession, root: str, rows_per_file: int | None = None,
                      job_dir: str | None = None) -> DataFrame:
     """Per micro-batch: events per behaviour, the batch total and the running total.
 

@@ -19,15 +19,32 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.sources.tables import SCHEMAS, stream_table
 
 END_OF_INPUT_SECONDS = 4102444800  # 2100-01-01 00:00:00 UTC
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilled to local disk and
+    checkpointed incrementally) unless the session already chose a provider.
+
+    Sliding windows with hundreds of overlaps hold far more state than fits
+    on an executor heap; the default in-memory provider would run out of
+    memory long before the watermark evicts anything.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
 class Replay:
     """One streaming job run over a folder of table files plus an end marker folder."""
 
     def __init__(self, spark: SparkSession, job_dir: str, table: str):
+        use_rocksdb_state(spark)
         self.spark = spark
         self.job_dir = job_dir
         self.table = table
+        self.marker_schema = SCHEMAS[table]
         self.marker_dir = f"{job_dir}/end-marker"
         self.checkpoint = f"{job_dir}/checkpoint"
         self.output = f"{job_dir}/output"
