@@ -74,5 +74,31 @@ def balanced(df: DataFrame, y: str = "y", base: int = 5) -> DataFrame:
             .drop("_k", "_major", "_maj_n", "_min_n", "_copy"))
 
 
+def scale_by_dimension(df: DataFrame, how: str, col: str = "features", out: str = "scaled"
+                       ) -> DataFrame:
+    """Per-dimension standard ('standard') or min-max ('minmax') scaling of an array column.
+
+    Statistics come from one aggregate over exploded (dimension, value) pairs,
+    so values present count and missing values are ignored; the result is one
+    row per dimension, broadcast back as arrays.  A constant dimension scales
+    to 0.0 (standard) or 0.5 (min-max); a missing vector or element stays missing.
+    """
+    elems = df.select(F.posexplode(col).alias("_j", "_x"))
+    stats = elems.groupBy("_j").agg(F.avg("_x").alias("_m"), F.stddev_samp("_x").alias("_s"),
+                                    F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    packed = stats.agg(F.array_sort(F.collect_list(F.struct("_j", "_m", "_s", "_lo", "_hi")))
+                       .alias("_stats")).withColumn("_k", F.lit(1))
+    joined = df.withColumn("_k", F.lit(1)).join(F.broadcast(packed), "_k").drop("_k")
+    if how == "standard":
+        def f(x, st):
+            return F.when((st["_s"] == 0) | st["_s"].isNull(), F.when(x.isNotNull(), F.lit(0.0))
+                          ).otherwise((x - st["_m"]) / st["_s"])
+    else:
+        def f(x, st):
+            return F.when(st["_hi"] == st["_lo"], F.when(x.isNotNull(), F.lit(0.5))).otherwise(
+                (x - st["_lo"]) / (st["_hi"] - st["_lo"]))
+    return joined.withColumn(out, F.zip_with(col, "_stats", f)).drop("_stats")
+
+
 def to_array(col: str) -> F.Column:
     return vector_to_array(F.col(col))

@@ -490,6 +490,66 @@ def train_test_split(spark: SparkSession, root: str, weights=(0.8, 0.2), seed: i
         "user_id", "split", "age", "sex")
 
 
+def with_file_position(df: DataFrame, col: str = "seq") -> DataFrame:
+    """Add each row's 0-based position in file order (files by path, rows by index in file).
+
+    Positions come from the Parquet reader's ``_metadata.row_index`` plus the
+    row count of all earlier files; only the per-file counts (one row per
+    file) are combined in one place, so no global sort or single task is needed.
+    """
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.row_index").alias("_row"))
+    files = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = files.select("_file", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_file")
+            .withColumn(col, (F.col("_offset") + F.col("_row")).cast("bigint"))
+            .drop("_file", "_row", "_offset"))
+
+
+NORMALISED_ACTIONS_SCHEMA = (
+    "seq bigint, user_id bigint, session_id string, page_id bigint, action_time timestamp, "
+    "search_keyword string, click_category_id bigint, click_product_id bigint, "
+    "order_category_ids array<bigint>, order_product_ids array<bigint>, "
+    "pay_category_ids array<bigint>, pay_product_ids array<bigint>, city_id bigint, "
+    "action_date date")
+
+
+def normalise_actions(actions: DataFrame) -> DataFrame:
+    """Typed shop actions: real timestamps, id lists as arrays, missing markers as nulls."""
+    from shopflow.functions.lists import id_array
+
+    def known(c):
+        return F.when(F.col(c) != -1, F.col(c))
+
+    def ids(c):
+        return F.when(F.col(c).isNotNull() & (F.col(c) != ""), id_array(c))
+    return with_file_position(actions).select(
+        "seq", F.to_date("date").alias("action_date"), known("user_id").alias("user_id"),
+        "session_id", known("page_id").alias("page_id"),
+        parse_time("action_time").alias("action_time"),
+        clean_keyword("search_keywords").alias("search_keyword"),
+        known("click_category_id").alias("click_category_id"),
+        known("click_product_id").alias("click_product_id"),
+        ids("order_category_ids").alias("order_category_ids"),
+        ids("order_product_ids").alias("order_product_ids"),
+        ids("pay_category_ids").alias("pay_category_ids"),
+        ids("pay_product_ids").alias("pay_product_ids"), known("city_id").alias("city_id"))
+
+
+def normalise_visit_actions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw shop actions ingested into a typed table partitioned by action date."""
+    use_utc(spark)
+    out = out or work_dir(spark, "visit-actions-typed")
+    normalise_actions(read_actions(spark, root)).write.mode("overwrite").partitionBy(
+        "action_date").parquet(out)
+    return spark.read.schema(NORMALISED_ACTIONS_SCHEMA).parquet(out).select(
+        "seq", "action_date", "user_id", "session_id", "page_id", "action_time", "search_keyword",
+        "click_category_id", "click_product_id", "order_category_ids", "order_product_ids",
+        "pay_category_ids", "pay_product_ids", "city_id")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SESSION_SUMMARY_SQL = """
@@ -680,3 +740,21 @@ WITH w AS (SELECT unnest(string_split(search_keywords, ' ')) AS word FROM visit_
 c AS (SELECT word, count(*) AS word_count FROM w WHERE word <> '' GROUP BY word)
 SELECT word, word_count, CAST(row_number() OVER (ORDER BY word_count DESC, word) AS INTEGER) AS rank FROM c
 """
+
+NORMALISE_VISIT_ACTIONS_SQL = """
+WITH a AS (SELECT row_number() OVER () - 1 AS seq, * FROM visit_actions)
+SELECT seq, TRY_CAST(date AS DATE) AS action_date, nullif(user_id, -1) AS user_id, session_id,
+       nullif(page_id, -1) AS page_id, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS action_time,
+       nullif(regexp_replace(search_keywords, '^\\s+|\\s+$', '', 'g'), '') AS search_keyword,
+       nullif(click_category_id, -1) AS click_category_id, nullif(click_product_id, -1) AS click_product_id,
+       CASE WHEN order_category_ids <> '' THEN list_filter(list_transform(list_filter(list_transform(
+            string_split(order_category_ids, ','), lambda t: trim(t)), lambda t: t <> ''), lambda t: TRY_CAST(t AS BIGINT)), lambda v: v IS NOT NULL) END AS order_category_ids,
+       CASE WHEN order_product_ids <> '' THEN list_filter(list_transform(list_filter(list_transform(
+            string_split(order_product_ids, ','), lambda t: trim(t)), lambda t: t <> ''), lambda t: TRY_CAST(t AS BIGINT)), lambda v: v IS NOT NULL) END AS order_product_ids,
+       CASE WHEN pay_category_ids <> '' THEN list_filter(list_transform(list_filter(list_transform(
+            string_split(pay_category_ids, ','), lambda t: trim(t)), lambda t: t <> ''), lambda t: TRY_CAST(t AS BIGINT)), lambda v: v IS NOT NULL) END AS pay_category_ids,
+       CASE WHEN pay_product_ids <> '' THEN list_filter(list_transform(list_filter(list_transform(
+            string_split(pay_product_ids, ','), lambda t: trim(t)), lambda t: t <> ''), lambda t: TRY_CAST(t AS BIGINT)), lambda v: v IS NOT NULL) END AS pay_product_ids,
+       nullif(city_id, -1) AS city_id
+FROM a
+"""

@@ -36,8 +36,12 @@ SEED = 42
 
 
 def vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Embeddings as labelled double arrays plus an ``ml`` vector column ``vec``."""
-    return fx.with_vector(fx.labeled_vectors(read_table(spark, root, "embeddings")))
+    """Complete labelled embeddings (no null label, vector or element) as double arrays
+    plus an ``ml`` vector column ``vec``; model fits and scores use these rows."""
+    v = fx.labeled_vectors(read_table(spark, root, "embeddings"))
+    complete = (F.col("label").isNotNull() & F.col("features").isNotNull()
+                & ~F.exists("features", lambda x: x.isNull()))
+    return fx.with_vector(v.where(complete))
 
 
 def split(df: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
@@ -55,15 +59,19 @@ def labeled_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
-    """Each feature centred and divided by its sample standard deviation (0 when constant)."""
-    return fx.standard_scaled(vectors(spark, root)).select("vec_id", fx.to_array("scaled").alias(
-        "scaled"))
+    """Each feature centred and divided by its sample standard deviation (0 when constant).
+
+    Statistics are per dimension over the values present; a missing vector
+    stays missing.
+    """
+    v = fx.labeled_vectors(read_table(spark, root, "embeddings"))
+    return fx.scale_by_dimension(v, "standard").select("vec_id", "scaled")
 
 
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
-    """Each feature rescaled to [0, 1] (0.5 when constant)."""
-    return fx.minmax_scaled(vectors(spark, root)).select("vec_id", fx.to_array("scaled").alias(
-        "scaled"))
+    """Each feature rescaled to [0, 1] (0.5 when constant); a missing vector stays missing."""
+    v = fx.labeled_vectors(read_table(spark, root, "embeddings"))
+    return fx.scale_by_dimension(v, "minmax").select("vec_id", "scaled")
 
 
 def interaction_features(spark: SparkSession, root: str) -> DataFrame:
@@ -92,20 +100,23 @@ def least_squares_per_label(spark: SparkSession, root: str) -> DataFrame:
     e = read_table(spark, root, "embeddings").select(
         "label", F.col("embedding")[0].cast("double").alias("x"),
         F.col("embedding")[1].cast("double").alias("y"))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
     g = e.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"),
-        F.avg("x").alias("mx"), F.avg("y").alias("my"))
+        F.count(F.lit(1)).alias("n"), F.regr_count("y", "x").alias("pairs"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.avg(F.when(both, F.col("x"))).alias("mx"), F.avg(F.when(both, F.col("y"))).alias("my"))
     slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
     return g.select("label", "n", slope.alias("slope"),
                     (F.col("my") - slope * F.col("mx")).alias("intercept"),
                     F.when(F.col("sxx") > 0, (F.col("syy") - F.col("sxy") * F.col("sxy") /
-                                              F.col("sxx")) / F.col("n")).alias("mse"))
+                                              F.col("sxx")) / F.col("pairs")).alias("mse"))
 
 
 def label_centres(df: DataFrame) -> DataFrame:
     """Element-wise mean vector per label, from one aggregate over exploded elements."""
-    elems = df.select("label", F.posexplode("features").alias("j", "x"))
+    elems = df.where(F.col("label").isNotNull()).select(
+        "label", F.posexplode("features").alias("j", "x"))
     means = elems.groupBy("label", "j").agg(F.avg("x").alias("m"))
     return means.groupBy("label").agg(F.array_sort(F.collect_list(F.struct("j", "m"))).alias("_c")
                                       ).select("label", F.transform("_c", lambda s: s["m"])
@@ -125,7 +136,7 @@ def nearest_centre(df: DataFrame, centres: DataFrame, max_centres: int = 10_000)
     with_c = df.withColumn("_k", F.lit(1)).join(F.broadcast(packed), "_k").drop("_k")
     dists = F.transform("_centres", lambda c: F.struct(
         F.sqrt(squared_distance(F.col("features"), c["centre"])).alias("d"), c["label"].alias("l")))
-    best = F.array_min(dists)
+    best = F.array_min(F.filter(dists, lambda x: x["d"].isNotNull()))
     return with_c.select(*[c for c in df.columns], best["l"].alias("assigned"),
                          best["d"].alias("distance"))
 
@@ -140,7 +151,7 @@ def nearest_label_centroid(spark: SparkSession, root: str) -> DataFrame:
 def classification_report(scored: DataFrame, label: str = "label",
                           prediction: str = "assigned") -> DataFrame:
     """Per label: precision and recall; accuracy and error repeated on every row."""
-    per_label = scored.groupBy(F.col(label).alias("label")).agg(
+    per_label = scored.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col(label) == F.col(prediction)).alias("_correct"))
     predicted = scored.groupBy(F.col(prediction).alias("label")).agg(
@@ -196,8 +207,9 @@ def word_vectors(spark: SparkSession, root: str, size: int = 6, synonyms: int =
                  seed: int = SEED) -> DataFrame:
     """Six-dimensional word vectors of lower-cased alphabetic tokens; the thirty nearest
     words to the most frequent word."""
-    docs = read_table(spark, root, "documents").select(
-        F.filter(F.split(F.lower("text"), "[^a-z]+"), lambda t: t != "").alias("tokens"))
+    docs = (read_table(spark, root, "documents").where(F.col("text").isNotNull())
+            .select(F.filter(F.split(F.lower("text"), "[^a-z]+"), lambda t: t != "").alias("tokens"))
+            .where(F.size("tokens") > 0))
     parts = max(1, spark.sparkContext.defaultParallelism)
     model = Word2Vec(vectorSize=size, seed=seed, inputCol="tokens", outputCol="v",
                      numPartitions=parts, minCount=5).fit(docs)
@@ -351,8 +363,10 @@ def als_ratings(spark: SparkSession, root: str, rank: int = 10, max_iter: int =
     orders = read_table(spark, root, "orders").select("o_orderkey", "o_custkey")
     items = read_table(spark, root, "lineitem").select("l_orderkey", "l_partkey", "l_quantity")
     ratings = (items.join(orders, items.l_orderkey == orders.o_orderkey)
+               .where(F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull())
                .groupBy(F.col("o_custkey").alias("user"), F.col("l_partkey").alias("item"))
-               .agg(F.sum("l_quantity").cast("double").alias("rating")))
+               .agg(F.sum("l_quantity").cast("double").alias("rating"))
+               .where(F.col("rating").isNotNull() & ~F.isnan("rating")))
     model = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item",
                 ratingCol="rating", seed=SEED, coldStartStrategy="drop").fit(ratings)
     scored = model.transform(ratings).withColumn("prediction", F.col("prediction").cast("double"))
@@ -424,20 +438,23 @@ e AS (SELECT vec_id, label, CAST(unnest(embedding) AS DOUBLE) AS x, generate_sub
 """
 
 STANDARD_SCALE_SQL = "WITH " + _ELEMENTS + """,
-s AS (SELECT j, avg(x) AS m, stddev_samp(x) AS sd FROM e GROUP BY j)
-SELECT vec_id, list(CASE WHEN sd = 0 OR sd IS NULL THEN 0.0 ELSE (x - m) / sd END ORDER BY j) AS scaled
-FROM e JOIN s USING (j) GROUP BY vec_id
+s AS (SELECT j, avg(x) AS m, stddev_samp(x) AS sd FROM e GROUP BY j),
+v AS (SELECT vec_id, list(CASE WHEN sd = 0 OR sd IS NULL THEN 0.0 ELSE (x - m) / sd END ORDER BY j) AS scaled
+      FROM e JOIN s USING (j) GROUP BY vec_id)
+SELECT x.vec_id, v.scaled FROM embeddings x LEFT JOIN v USING (vec_id)
 """
 
 MINMAX_SCALE_SQL = "WITH " + _ELEMENTS + """,
-s AS (SELECT j, min(x) AS lo, max(x) AS hi FROM e GROUP BY j)
-SELECT vec_id, list(CASE WHEN hi = lo THEN 0.5 ELSE (x - lo) / (hi - lo) END ORDER BY j) AS scaled
-FROM e JOIN s USING (j) GROUP BY vec_id
+s AS (SELECT j, min(x) AS lo, max(x) AS hi FROM e GROUP BY j),
+v AS (SELECT vec_id, list(CASE WHEN hi = lo THEN 0.5 ELSE (x - lo) / (hi - lo) END ORDER BY j) AS scaled
+      FROM e JOIN s USING (j) GROUP BY vec_id)
+SELECT x.vec_id, v.scaled FROM embeddings x LEFT JOIN v USING (vec_id)
 """
 
 INTERACTION_FEATURES_SQL = """
-SELECT vec_id, list_concat(list_transform(embedding, lambda x: CAST(x AS DOUBLE)),
-                           [CAST(embedding[1] AS DOUBLE) * CAST(embedding[2] AS DOUBLE)]) AS features
+SELECT vec_id, CASE WHEN embedding IS NOT NULL THEN
+         list_concat(list_transform(embedding, lambda x: CAST(x AS DOUBLE)),
+                     [CAST(embedding[1] AS DOUBLE) * CAST(embedding[2] AS DOUBLE)]) END AS features
 FROM embeddings
 """
 
@@ -450,29 +467,34 @@ SELECT b.vec_id, b.y FROM b, p,
 """
 
 LEAST_SQUARES_PER_LABEL_SQL = """
-WITH e AS (SELECT label, CAST(embedding[1] AS DOUBLE) AS x, CAST(embedding[2] AS DOUBLE) AS y FROM embeddings),
-s AS (SELECT label, count(*) AS n, avg(x) AS mx, avg(y) AS my FROM e GROUP BY label),
-f AS (SELECT s.label, s.n, s.mx, s.my,
+WITH a AS (SELECT label, CAST(embedding[1] AS DOUBLE) AS x, CAST(embedding[2] AS DOUBLE) AS y FROM embeddings),
+e AS (SELECT * FROM a WHERE x IS NOT NULL AND y IS NOT NULL),
+n AS (SELECT label, count(*) AS n FROM a GROUP BY label),
+s AS (SELECT label, avg(x) AS mx, avg(y) AS my FROM e GROUP BY label),
+f AS (SELECT s.label, s.mx, s.my,
              sum((e.x - s.mx) * (e.y - s.my)) AS sxy, sum((e.x - s.mx) * (e.x - s.mx)) AS sxx
-      FROM e JOIN s USING (label) GROUP BY ALL),
-g AS (SELECT label, n, CASE WHEN sxx > 0 THEN sxy / sxx END AS slope, mx, my FROM f)
-SELECT g.label, g.n, g.slope, g.my - g.slope * g.mx AS intercept,
-       avg((e.y - (g.my - g.slope * g.mx) - g.slope * e.x) * (e.y - (g.my - g.slope * g.mx) - g.slope * e.x)) AS mse
-FROM g JOIN e USING (label) GROUP BY g.label, g.n, g.slope, g.mx, g.my
+      FROM e JOIN s ON e.label IS NOT DISTINCT FROM s.label GROUP BY ALL),
+g AS (SELECT label, CASE WHEN sxx > 0 THEN sxy / sxx END AS slope, mx, my FROM f),
+m AS (SELECT g.label, g.slope, g.my - g.slope * g.mx AS intercept,
+             avg((e.y - (g.my - g.slope * g.mx) - g.slope * e.x) * (e.y - (g.my - g.slope * g.mx) - g.slope * e.x)) AS mse
+      FROM g JOIN e ON e.label IS NOT DISTINCT FROM g.label GROUP BY g.label, g.slope, g.mx, g.my)
+SELECT n.label, n.n, m.slope, m.intercept, m.mse FROM n LEFT JOIN m ON m.label IS NOT DISTINCT FROM n.label
 """
 
 _CENTRES = "WITH " + _ELEMENTS + """,
-c AS (SELECT label, j, avg(x) AS m FROM e GROUP BY label, j),
+c AS (SELECT label, j, avg(x) AS m FROM e WHERE label IS NOT NULL GROUP BY label, j),
 d AS (SELECT e.vec_id, e.label, c.label AS cl, sqrt(sum((e.x - c.m) * (e.x - c.m))) AS dist
       FROM e JOIN c ON c.j = e.j GROUP BY e.vec_id, e.label, c.label),
-a AS (SELECT vec_id, label, arg_min(cl, (dist, cl)) AS assigned, min(dist) AS distance FROM d GROUP BY vec_id, label)
+b AS (SELECT vec_id, label, arg_min(cl, (dist, cl)) AS assigned, min(dist) AS distance FROM d GROUP BY vec_id, label),
+a AS (SELECT x.vec_id, x.label, b.assigned, b.distance FROM embeddings x LEFT JOIN b USING (vec_id))
 """
 
 NEAREST_LABEL_CENTROID_SQL = _CENTRES + "SELECT vec_id, label, assigned, distance FROM a"
 
 CENTROID_CLASSIFICATION_REPORT_SQL = _CENTRES + """,
 acc AS (SELECT avg(CASE WHEN label = assigned THEN 1.0 ELSE 0.0 END) AS accuracy FROM a),
-r AS (SELECT label, count(*) AS rows_n, count(*) FILTER (WHERE label = assigned) AS correct FROM a GROUP BY label),
+r AS (SELECT label, count(*) AS rows_n, count(*) FILTER (WHERE label = assigned) AS correct FROM a
+      WHERE label IS NOT NULL GROUP BY label),
 p AS (SELECT assigned AS label, count(*) AS pred_n FROM a GROUP BY assigned)
 SELECT r.label, CAST(r.correct AS DOUBLE) / p.pred_n AS precision, CAST(r.correct AS DOUBLE) / r.rows_n AS recall,
        acc.accuracy, 1 - acc.accuracy AS error
