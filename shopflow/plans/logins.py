@@ -38,9 +38,39 @@ def fail_pairs(logins: DataFrame, within_s: int = 2) -> DataFrame:
                        F.col("next_ip").alias("fail_ip"))
 
 
-def login_fail_pairs(spark: SparkSession, root: str, within_s: int = 2,
-                     out: str | None = None) -> DataFrame:
-    """Warnings for two failed logins in a row less than two seconds apart, written out."""
+def login_fail_pairs(spark: SparkSession, root: str, within_s: int = 2, delay: str = "1 day",
+                     job_dir: str | None = None) -> DataFrame:
+    """Whole detection job: warnings for two failed logins in a row less than two seconds apart.
+
+    Events are read as a stream in arrival order; each user's events are held
+    in state until the watermark passes them and then examined in event-time
+    order (time, then outcome, then address), so disorder within the
+    watermark delay does not change the result.  Warnings are appended to the
+    output table.
+    """
+    from shopflow.streaming.ordered import fail_pair_machine, in_event_order
+    from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay
+    use_utc(spark)
+    job = Replay(spark, job_dir or work_dir(spark, "login-fail-pairs"), "login_events")
+    events = (job.source(root).withColumn("t", F.timestamp_seconds("event_time"))
+              .withWatermark("t", delay))
+    warnings = in_event_order(events, "user_id", ["event_time", "event_type", "ip"], "event_time",
+                              ["event_time", "event_type", "ip"], fail_pair_machine(within_s), {},
+                              "user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
+                              "fail_ip string")
+
+    def start():
+        return (warnings.writeStream.format("parquet").option("path", job.output)
+                .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
+    job.run(start, {"user_id": -1, "ip": "", "event_type": "success",
+                    "event_time": END_OF_INPUT_SECONDS})
+    return spark.read.schema("user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
+                             "fail_ip string").parquet(job.output)
+
+
+def login_fail_pairs_batch(spark: SparkSession, root: str, within_s: int = 2,
+                           out: str | None = None) -> DataFrame:
+    """Batch form of :func:`login_fail_pairs`, written out."""
     use_utc(spark)
     out = out or work_dir(spark, "login-fail-pairs")
     pairs = fail_pairs(read_table(spark, root, "login_events"), within_s)

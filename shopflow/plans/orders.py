@@ -44,9 +44,40 @@ def timeouts(orders: DataFrame, limit_s: int = LIMIT_S) -> DataFrame:
                          F.when(paid, F.timestamp_seconds("p")).alias("pay_time"))
 
 
-def order_timeouts(spark: SparkSession, root: str, limit_s: int = LIMIT_S,
-                   out: str | None = None) -> DataFrame:
-    """The order-timeout monitor; paid and timed-out orders are written to separate outputs."""
+def order_timeouts(spark: SparkSession, root: str, limit_s: int = LIMIT_S, delay: str = "1 day",
+                   job_dir: str | None = None) -> DataFrame:
+    """Whole monitoring job: per created order, paid within the limit or timed out.
+
+    Order events are read as a stream; each order's events are examined in
+    event-time order once the watermark passes them, a payment inside the
+    limit emits 'paid', and an event-time timer at create + limit emits
+    'timeout' when the watermark passes it.  Paid and timed-out orders land
+    in separate output folders (``status=paid`` / ``status=timeout``).
+    """
+    from shopflow.streaming.ordered import in_event_order, order_timeout_machine
+    from shopflow.streaming.replay import END_OF_INPUT_SECONDS
+    use_utc(spark)
+    job = Replay(spark, job_dir or work_dir(spark, "order-timeouts"), "order_events")
+    events = (job.source(root).withColumn("t", F.timestamp_seconds("event_time"))
+              .withWatermark("t", delay))
+    schema = "order_id bigint, status string, create_time timestamp, pay_time timestamp"
+    results = in_event_order(events, "order_id", ["event_time", "event_type"], "event_time",
+                             ["event_time", "event_type"], order_timeout_machine(limit_s), {},
+                             schema)
+
+    def start():
+        return (results.writeStream.format("parquet").partitionBy("status")
+                .option("path", job.output).option("checkpointLocation", job.checkpoint)
+                .trigger(availableNow=True).start())
+    job.run(start, {"order_id": -1, "event_type": "pay", "tx_id": None,
+                    "event_time": END_OF_INPUT_SECONDS})
+    return spark.read.schema(schema).parquet(job.output).select(
+        "order_id", "status", "create_time", "pay_time")
+
+
+def order_timeouts_batch(spark: SparkSession, root: str, limit_s: int = LIMIT_S,
+                         out: str | None = None) -> DataFrame:
+    """Batch form of :func:`order_timeouts`; paid and timed-out orders in separate outputs."""
     use_utc(spark)
     out = out or work_dir(spark, "order-timeouts")
     result = timeouts(read_table(spark, root, "order_events"), limit_s)

@@ -48,3 +48,32 @@ def test_payment_join_stream_equals_batch(spark, tables, tmp_path):
     s = collect_set(orders.payment_receipt_join(spark, root, job_dir=str(tmp_path / "j")), *cols)
     b = collect_set(orders.payment_receipt_join_batch(spark, root), *cols)
     assert s == b and len(s) == 1
+
+
+def test_login_pairs_and_order_timeouts_stream_equal_batch(spark, tables, tmp_path):
+    import random
+    from shopflow.plans import logins
+    rnd = random.Random(9)
+    # made-up login attempts and orders, shuffled so rows arrive out of event-time order
+    logs, orders_rows, t = [], [], 1_000_000
+    for i in range(300):
+        t += rnd.choice([0, 1, 1, 2, 5])
+        logs.append((rnd.randint(1, 5), f"10.0.0.{rnd.randint(1, 4)}",
+                     rnd.choice(["fail", "fail", "success"]), t))
+    for o in range(60):
+        c = 2_000_000 + o * 50
+        orders_rows.append((o, "create", "", c))
+        if o % 3:
+            orders_rows.append((o, "pay", f"t{o}", c + rnd.choice([0, 30, 899, 900, 2000])))
+        if o % 7 == 0:
+            orders_rows.append((o, "pay", f"u{o}", c - 10))
+    logs += logs[:5]
+    rnd.shuffle(logs)
+    rnd.shuffle(orders_rows)
+    root = tables(login_events=logs, order_events=orders_rows)
+    cols = ["user_id", "first_fail_time", "last_fail_time", "fail_ip"]
+    assert (collect_set(logins.login_fail_pairs(spark, root, job_dir=str(tmp_path / "a")), *cols)
+            == collect_set(logins.login_fail_pairs_batch(spark, root), *cols))
+    cols = ["order_id", "status", "create_time", "pay_time"]
+    assert (collect_set(orders.order_timeouts(spark, root, job_dir=str(tmp_path / "b")), *cols)
+            == collect_set(orders.order_timeouts_batch(spark, root), *cols))
