@@ -63,15 +63,14 @@ def balanced(df: DataFrame, y: str = "y", base: int = 5) -> DataFrame:
     counts = df.groupBy(y).agg(F.count(F.lit(1)).alias("_n"))
     c0 = F.coalesce(F.sum(F.when(F.col(y) == 0, F.col("_n"))), F.lit(0))
     c1 = F.coalesce(F.sum(F.when(F.col(y) == 1, F.col("_n"))), F.lit(0))
-    plan = counts.agg(c0.alias("_c0"), c1.alias("_c1")).select(
-        F.when(F.col("_c0") >= F.col("_c1"), 0).otherwise(1).alias("_major"),
-        F.greatest("_c0", "_c1").alias("_maj_n"), F.least("_c0", "_c1").alias("_min_n"))
-    copies = F.when(F.col(y) == F.col("_major"), F.lit(base)).otherwise(
-        F.floor(F.try_divide(F.lit(base) * F.col("_maj_n"), F.col("_min_n"))))
-    return (df.withColumn("_k", F.lit(1))
-            .join(F.broadcast(plan.withColumn("_k", F.lit(1))), "_k")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
-            .drop("_k", "_major", "_maj_n", "_min_n", "_copy"))
+    plan = counts.agg(c0.alias("_c0"), c1.alias("_c1")).select(F.struct(
+        F.when(F.col("_c0") >= F.col("_c1"), 0).otherwise(1).alias("major"),
+        F.greatest("_c0", "_c1").alias("maj_n"), F.least("_c0", "_c1").alias("min_n")))
+    p = plan.scalar()
+    copies = F.when(F.col(y) == p["major"], F.lit(base)).otherwise(
+        F.floor(F.try_divide(F.lit(base) * p["maj_n"], p["min_n"])))
+    return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
+            .drop("_copy"))
 
 
 def scale_by_dimension(df: DataFrame, how: str, col: str = "features", out: str = "scaled"
@@ -80,15 +79,15 @@ def scale_by_dimension(df: DataFrame, how: str, col: str = "features", out: str
 
     Statistics come from one aggregate over exploded (dimension, value) pairs,
     so values present count and missing values are ignored; the result is one
-    row per dimension, broadcast back as arrays.  A constant dimension scales
+    row per dimension, passed to every row as one scalar-subquery array.  A constant dimension scales
     to 0.0 (standard) or 0.5 (min-max); a missing vector or element stays missing.
     """
     elems = df.select(F.posexplode(col).alias("_j", "_x"))
     stats = elems.groupBy("_j").agg(F.avg("_x").alias("_m"), F.stddev_samp("_x").alias("_s"),
                                     F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
     packed = stats.agg(F.array_sort(F.collect_list(F.struct("_j", "_m", "_s", "_lo", "_hi")))
-                       .alias("_stats")).withColumn("_k", F.lit(1))
-    joined = df.withColumn("_k", F.lit(1)).join(F.broadcast(packed), "_k").drop("_k")
+                       .alias("_stats"))
+    joined = df.withColumn("_stats", packed.scalar())
     if how == "standard":
         def f(x, st):
             return F.when((st["_s"] == 0) | st["_s"].isNull(), F.when(x.isNotNull(), F.lit(0.0))

@@ -190,9 +190,9 @@ def session_distribution(spark: SparkSession, sessions: DataFrame) -> DataFrame:
     all_buckets = spark.createDataFrame(
         [("visit_length", b[0]) for b in VISIT_BUCKETS] + [("step_length", b[0]) for b in STEP_BUCKETS],
         "measure string, bucket string")
-    total = sessions.agg(F.count(F.lit(1)).alias("_total"))
+    total = sessions.agg(F.count(F.lit(1)).alias("_total")).scalar()
     return (F.broadcast(all_buckets).join(counts, ["measure", "bucket"], "left")
-            .crossJoin(F.broadcast(total))
+            .withColumn("_total", total)
             .select("measure", "bucket",
                     F.coalesce("session_count", F.lit(0)).cast("bigint").alias("session_count"),
                     half_up_ratio(F.coalesce("session_count", F.lit(0)), F.col("_total"), 2)
@@ -330,9 +330,9 @@ def page_conversion_rates(actions: DataFrame, flow: Sequence[int] = FLOW) -> Dat
                     ["page_id", "next_page_id"], "left_semi")
               .groupBy("page_id", "next_page_id").agg(F.count(F.lit(1)).alias("pair_count")))
     first_views = rows.where(F.col("page_id") == flow[0]).agg(
-        F.count(F.lit(1)).alias("first_page_views"))
+        F.count(F.lit(1)).alias("first_page_views")).scalar()
     joined = (F.broadcast(steps).join(counts, ["page_id", "next_page_id"], "left")
-              .crossJoin(F.broadcast(first_views))
+              .withColumn("first_page_views", first_views)
               .withColumn("pair_count", F.coalesce("pair_count", F.lit(0)).cast("bigint")))
     prev = F.lag("pair_count").over(Window.orderBy("step"))
     den = F.when(F.col("step") == 1, F.col("first_page_views")).otherwise(prev)
@@ -444,10 +444,9 @@ def distinct_visitors_per_page(spark: SparkSession, root: str) -> DataFrame:
 def city_day_grid(spark: SparkSession, root: str, first_day: str = "2026-03-01",
                   last_day: str = "2026-03-30") -> DataFrame:
     """Every city crossed with every day of the range, action counts filled with zero."""
-    days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(first_day)),
-                                                      F.to_date(F.lit(last_day)))).alias("day"))
-    cities = read_table(spark, root, "city_areas").select("city_id", "city_name")
-    grid = broadcast_if_small(cities).crossJoin(F.broadcast(days))
+    days = F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))
+    grid = read_table(spark, root, "city_areas").select("city_id", "city_name",
+                                                        F.explode(days).alias("day"))
     counts = (read_actions(spark, root, (first_day, last_day))
               .groupBy("city_id", F.to_date("date").alias("day"))
               .agg(F.count(F.lit(1)).alias("action_rows")))

@@ -28,7 +28,6 @@ from shopflow.functions.vectors import as_doubles, squared_distance
 from shopflow.ml import features as fx
 from shopflow.operators.ranking import global_ordinal
 from shopflow.operators.sampling import keyed_split
-from shopflow.operators.sizing import broadcast_if_small
 from shopflow.session import work_dir
 from shopflow.sources.tables import read_table
 
@@ -126,14 +125,15 @@ def label_centres(df: DataFrame) -> DataFrame:
 def nearest_centre(df: DataFrame, centres: DataFrame, max_centres: int = 10_000) -> DataFrame:
     """Assign each row to the nearest centre (Euclidean), ties to the smaller label.
 
-    All centres travel as one array in a single broadcast row (checked to
-    hold at most ``max_centres`` centres); each vector computes its
-    distances inside its own row, so no vector-centre pairs are formed.
+    All centres travel as one array, a scalar subquery evaluated once (the
+    centre count is checked to be at most ``max_centres``); each vector
+    computes its distances inside its own row, so no join and no
+    vector-centre pairs are formed.
     """
-    bounded = broadcast_if_small(centres, max_centres)
-    packed = bounded.agg(F.collect_list(F.struct("label", "centre")).alias("_centres")).withColumn(
-        "_k", F.lit(1))
-    with_c = df.withColumn("_k", F.lit(1)).join(F.broadcast(packed), "_k").drop("_k")
+    if centres.limit(max_centres + 1).count() > max_centres:
+        raise ValueError(f"nearest_centre takes at most {max_centres} centres")
+    packed = centres.agg(F.collect_list(F.struct("label", "centre")).alias("_centres"))
+    with_c = df.withColumn("_centres", packed.scalar())
     dists = F.transform("_centres", lambda c: F.struct(
         F.sqrt(squared_distance(F.col("features"), c["centre"])).alias("d"), c["label"].alias("l")))
     best = F.array_min(F.filter(dists, lambda x: x["d"].isNotNull()))
@@ -157,9 +157,8 @@ def classification_report(scored: DataFrame, label: str = "label",
     predicted = scored.groupBy(F.col(prediction).alias("label")).agg(
         F.count(F.lit(1)).alias("_pred"))
     overall = scored.agg((F.count_if(F.col(label) == F.col(prediction)) / F.count(F.lit(1)))
-                         .alias("accuracy")).withColumn("_k", F.lit(1))
-    joined = (per_label.join(predicted, "label", "left").withColumn("_k", F.lit(1))
-              .join(F.broadcast(overall), "_k"))
+                         .alias("accuracy"))
+    joined = per_label.join(predicted, "label", "left").withColumn("accuracy", overall.scalar())
     return joined.select("label", F.try_divide(F.col("_correct"), F.col("_pred")).cast("double")
                          .alias("precision"),
                          (F.col("_correct") / F.col("_rows")).cast("double").alias("recall"),
@@ -249,9 +248,10 @@ def elastic_net_regression(spark: SparkSession, root: str, reg: float = 0.3,
                              elasticNetParam=l1_ratio, maxIter=max_iter).fit(train)
     scored = model.transform(test).select("vec_id", F.col("label").alias("y"), "prediction")
     scored = scored.withColumn("residual", F.col("y") - F.col("prediction")).cache()
-    report = regression_report(scored).withColumn("_k", F.lit(1))
-    return (scored.withColumn("_k", F.lit(1)).join(F.broadcast(report), "_k")
-            .select("vec_id", "y", "prediction", "residual", "rmse", "mae", "mse", "r2"))
+    report = regression_report(scored).select(F.struct("rmse", "mae", "mse", "r2")).scalar()
+    return scored.select("vec_id", "y", "prediction", "residual", report["rmse"].alias("rmse"),
+                         report["mae"].alias("mae"), report["mse"].alias("mse"),
+                         report["r2"].alias("r2"))
 
 
 def binary_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -371,10 +371,8 @@ def als_ratings(spark: SparkSession, root: str, rank: int = 10, max_iter: int =
                 ratingCol="rating", seed=SEED, coldStartStrategy="drop").fit(ratings)
     scored = model.transform(ratings).withColumn("prediction", F.col("prediction").cast("double"))
     scored = scored.cache()
-    mse = scored.agg(F.avg((F.col("rating") - F.col("prediction")) ** 2).alias("mse")).withColumn(
-        "_k", F.lit(1))
-    return (scored.withColumn("_k", F.lit(1)).join(F.broadcast(mse), "_k")
-            .select("user", "item", "rating", "prediction", "mse"))
+    mse = scored.agg(F.avg((F.col("rating") - F.col("prediction")) ** 2).alias("mse"))
+    return scored.select("user", "item", "rating", "prediction", mse.scalar().alias("mse"))
 
 
 def agreement_ensemble(spark: SparkSession, root: str, threshold: float = 0.55,

@@ -189,7 +189,7 @@ def per_batch_counts(spark: SparkSession, root: str, rows_per_file: int | None =
             before = prev["cumulative_total"] if prev else 0
         counts = batch.groupBy("behavior").agg(F.count(F.lit(1)).alias("batch_count"))
         total = counts.agg(F.coalesce(F.sum("batch_count"), F.lit(0)).alias("batch_total"))
-        out = counts.crossJoin(total).select(
+        out = counts.withColumn("batch_total", total.scalar()).select(
             F.lit(batch_id).cast("bigint").alias("batch_id"), "behavior", "batch_count",
             F.col("batch_total").cast("bigint").alias("batch_total"),
             (F.col("batch_total") + F.lit(before)).cast("bigint").alias("cumulative_total"))
