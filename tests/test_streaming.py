@@ -77,3 +77,21 @@ def test_login_pairs_and_order_timeouts_stream_equal_batch(spark, tables, tmp_pa
     cols = ["order_id", "status", "create_time", "pay_time"]
     assert (collect_set(orders.order_timeouts(spark, root, job_dir=str(tmp_path / "b")), *cols)
             == collect_set(orders.order_timeouts_batch(spark, root), *cols))
+
+
+def test_click_cap_stream_equals_batch(spark, tables, tmp_path):
+    import random
+    from shopflow.plans import ads
+    rnd = random.Random(4)
+    base = 1_772_323_200
+    # made-up clicks: one bot over the cap on two days, ordinary users, repeats, shuffled arrival
+    rows = [(7, 1, "p", None, base + i * 30) for i in range(130)]
+    rows += [(7, 1, "q", "c", base + 86400 + i) for i in range(105)]
+    rows += [(u, 2, "p", "c", base + rnd.randint(0, 2 * 86400)) for u in range(20) for _ in range(5)]
+    rows += rows[:3]
+    rnd.shuffle(rows)
+    root = tables(ad_clicks=rows)
+    cols = ["user_id", "ad_id", "day", "warn_time", "blocked_clicks"]
+    stream = collect_set(ads.ad_click_cap(spark, root, job_dir=str(tmp_path / "j")), *cols)
+    batch = collect_set(ads.ad_click_cap_batch(spark, root), *cols)
+    assert stream == batch and len(stream) == 2
