@@ -31,7 +31,9 @@ def aggregate_udf(fn: Callable[[pd.Series], object], return_type: str):
     bounded groups; for large groups express the aggregate as a two-level
     built-in aggregate instead.
     """
-    return pandas_udf(fn, return_type)
+    def reduce(values: pd.Series) -> float:
+        return fn(values)
+    return pandas_udf(reduce, return_type)
 
 
 def mean_udf():

@@ -246,6 +246,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int = 3) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def first_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """The first ``n`` rows under an explicit order (take, first, head)."""
+    return df.orderBy(*order).limit(n)
+
+
 # ---------------------------------------------------------------- partitioning
 
 def partition_profile(df: DataFrame, n: int, keys: Sequence[str] = (), how: str = "hash"

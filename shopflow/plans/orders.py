@@ -218,14 +218,11 @@ def order_period_flags(spark: SparkSession, root: str, as_of: str = "2026-03-30"
     use_utc(spark)
     creates = (read_table(spark, root, "order_events").where(F.col("event_type") == "create")
                .select("order_id", "event_time").distinct())
+    from shopflow.functions.structs import period_flags
     day = F.to_date(F.timestamp_seconds("event_time"))
-    ago = F.datediff(F.to_date(F.lit(as_of)), F.col("create_day"))
+    flags = period_flags(F.col("create_day"), as_of)
     return creates.withColumn("create_day", day).select(
-        "order_id", "create_day", ago.cast("int").alias("days_ago"),
-        (ago == 0).alias("is_today"), (ago == 1).alias("is_yesterday"),
-        ago.between(0, 6).alias("in_last_7"), ago.between(0, 14).alias("in_last_15"),
-        ago.between(0, 29).alias("in_last_30"),
-        F.trunc("create_day", "month").alias("month_start"))
+        "order_id", "create_day", *[c.alias(n) for n, c in flags.items()])
 
 
 def receipt_row_index(spark: SparkSession, root: str) -> DataFrame:

@@ -96,6 +96,26 @@ def rows_for_batches(df: DataFrame, batches: int) -> int:
     return max(1, -(-n // max(1, batches)))
 
 
+def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Literal rows as a table under a declared schema (columns renamed and retyped)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
+def sql_over_views(spark: SparkSession, query: str, args: dict | None = None,
+                   global_views: dict[str, DataFrame] | None = None, **views: DataFrame
+                   ) -> DataFrame:
+    """Run SQL over frames registered as session views (and cross-session global views).
+
+    Parameters are bound with ``args`` (``:name`` markers), never interpolated
+    into the text; global views are addressed as ``global_temp.<name>``.
+    """
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    for name, df in (global_views or {}).items():
+        df.createOrReplaceGlobalTempView(name)
+    return spark.sql(query, args=args or None)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str | None = None, query: str | None = None,
               properties: dict[str, str] | None = None, partition_column: str | None = None,
               bounds: tuple[int, int] | None = None, partitions: int | None = None) -> DataFrame:
