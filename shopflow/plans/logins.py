@@ -160,6 +160,35 @@ def login_fail_bursts(spark: SparkSession, root: str, max_fails: int = 2, within
                     F.timestamp_seconds("last_fail").alias("last_fail_time"), "fail_count")
 
 
+def login_fail_bursts_stream(spark: SparkSession, root: str, max_fails: int = 2,
+                             within_s: int = 2, delay: str = "1 day",
+                             job_dir: str | None = None) -> DataFrame:
+    """Streaming form of :func:`login_fail_bursts`: the failure timer as per-user state.
+
+    Each user's events are released in event-time order once the watermark
+    passes them; an event-time timer at the open deadline closes the timer
+    even when the user sends nothing more.
+    """
+    from shopflow.streaming.ordered import fail_burst_machine, in_event_order
+    from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay
+    use_utc(spark)
+    job = Replay(spark, job_dir or work_dir(spark, "login-fail-bursts"), "login_events")
+    events = (job.source(root).withColumn("t", F.timestamp_seconds("event_time"))
+              .withWatermark("t", delay))
+    schema = ("user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
+              "fail_count bigint")
+    bursts = in_event_order(events, "user_id", ["event_time", "event_type", "ip"], "event_time",
+                            ["event_time", "event_type", "ip"],
+                            fail_burst_machine(max_fails, within_s), {}, schema)
+
+    def start():
+        return (bursts.writeStream.format("parquet").option("path", job.output)
+                .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
+    job.run(start, {"user_id": -1, "ip": "", "event_type": "success",
+                    "event_time": END_OF_INPUT_SECONDS})
+    return spark.read.schema(schema).parquet(job.output)
+
+
 def login_status_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The event just before each switch between success and failure, exported as CSV."""
     use_utc(spark)

@@ -95,3 +95,18 @@ def test_click_cap_stream_equals_batch(spark, tables, tmp_path):
     stream = collect_set(ads.ad_click_cap(spark, root, job_dir=str(tmp_path / "j")), *cols)
     batch = collect_set(ads.ad_click_cap_batch(spark, root), *cols)
     assert stream == batch and len(stream) == 2
+
+
+def test_sensor_and_burst_streams_equal_batch(spark, data_dir, tmp_path):
+    from shopflow.plans import logins, sensors
+    root = f"{data_dir}/sf0.01"
+    for duration in (86400, 600):
+        cols = ["sensor", "started", "fired_at"]
+        s = collect_set(sensors.sensor_rising_alerts_stream(
+            spark, root, duration, job_dir=str(tmp_path / f"r{duration}")), *cols)
+        b = collect_set(sensors.sensor_rising_alerts(spark, root, duration), *cols)
+        assert s == b and s
+    cols = ["user_id", "first_fail_time", "last_fail_time", "fail_count"]
+    assert (collect_set(logins.login_fail_bursts_stream(spark, root, job_dir=str(tmp_path / "b")),
+                        *cols)
+            == collect_set(logins.login_fail_bursts(spark, root), *cols))
