@@ -223,3 +223,20 @@ def rising_machine(duration_s: int) -> Machine:
         carry = {"prev": prev, "timer": timer} if prev is not None else {}
         return out, carry, (timer[1] // 1_000_000 + 1 if timer else None)
     return machine
+
+
+def rolling_machine(step_time: int = 1, add: float = 10.0) -> Machine:
+    """Per-sensor running state for every reading: the first is (its time, its value); each
+    later one is (previous state time + ``step_time``, its value + ``add``)."""
+    def machine(sensor, rows, carry, wm):
+        out = []
+        st = carry.get("st")
+        for r in rows:
+            if st is None:
+                st = r["t_us"] // 1_000_000
+                out.append((r["event_id"], sensor, st, r["temperature"]))
+            else:
+                st += step_time
+                out.append((r["event_id"], sensor, st, r["temperature"] + add))
+        return out, ({"st": st} if st is not None else {}), None
+    return machine
