@@ -25,9 +25,9 @@ from shopflow.llm.stored import stored
 from shopflow.operators.sizing import broadcast_if_small
 
 #: Sets of one size band share a segment scheme; a band is this much wider than its smallest size.
-BAND_WIDTH = 1.35
-#: What the documents that meet under one nearly empty segment cost, in index entries.
-CROWD = 1000.0
+BAND_WIDTH = 1.4
+#: What the documents that meet under one empty segment cost, in index entries.
+CROWD = 100.0
 #: Words of 64 bits in a parity sketch.
 SKETCH = 8
 _SALTS = (0, 0x2545F4914F6CDD1D, -0x61C8864680B583EB)
@@ -40,8 +40,8 @@ def allocation(lo: int, hi: int, percent: int) -> tuple[int, int, int]:
     Sets of at most ``hi`` tokens that link differ in at most ``differ`` tokens.  A plain
     segment absorbs one difference and one with deletions two, so ``segments + deleting``
     must exceed ``differ``.  ``spare`` further segments let a document leave out that many
-    nearly empty ones, which unrelated documents share.  The cost is the number of index
-    entries plus what nearly empty segments are expected to bring in.
+    empty ones, which unrelated documents share.  The cost is the number of index entries
+    plus what empty segments are expected to bring in.
     """
     differ = (100 - percent) * 2 * hi // (100 + percent)
     if not differ:
@@ -55,12 +55,12 @@ def allocation(lo: int, hi: int, percent: int) -> tuple[int, int, int]:
             if deleting > segments:
                 continue
             mean = smallest / segments
-            weak = (segments - deleting) * math.exp(-mean) * (1 + mean)
+            weak = (segments - deleting) * math.exp(-mean)
             chance, enough = math.exp(-weak), math.exp(-weak)
             for i in range(1, spare + 1):
                 chance *= weak / i
                 enough += chance
-            few = deleting * math.exp(-mean) * (1 + mean + mean * mean / 2)
+            few = deleting * math.exp(-mean) * (1 + mean)
             cost = segments + deleting * hi / segments + CROWD * (max(0.0, 1 - enough) * weak + few)
             best = min(best, (cost, segments, deleting, spare))
     return best[1:]
@@ -89,7 +89,7 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
         end = np.cumsum(count)
         total = prefix[end] - prefix[end - count]
         label = (np.arange(segments, dtype=np.uint64) + np.uint64(1 + (hi << 32))) * np.uint64(0x9E3779B97F4A7C15)
-        weak = count < 2
+        weak = count == 0
         weak[:deleting] = False
         keep = ~weak if weak.sum() <= spare else np.ones(segments, bool)
         found.append((mixed(total) + label)[keep])
@@ -206,7 +206,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = stored(docs.join(broadcast_if_small(wanted, 1_000_000), "doc_id").select("text").mapInArrow(
         _tokens(width), "node long, tokens array<long>").dropDuplicates(["node"]), "tokens")
 
-    stars = met.select("node", F.explode("leaders").alias("leader")).where("node <> leader").select(
+    # each set meets, for every leader rule, the leader it shares most entries with
+    shares = met.select("node", F.posexplode("leaders").alias("rule", "leader")).where("node <> leader").groupBy(
+        "node", "rule", "leader").count()
+    stars = shares.groupBy("node", "rule").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")).select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     near = stars.join(nodes.alias("a"), F.col("a") == F.col("a.node")).join(
         nodes.alias("b"), F.col("b") == F.col("b.node")).where(_may_link(percent)).select(
