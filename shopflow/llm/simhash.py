@@ -121,13 +121,15 @@ def edit_stability(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = stored(_followers(docs), "order")
-    heads = docs.join(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "need"), "doc_id").select(
+    known = docs.where("doc_id is not null")
+    heads = known.join(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "need"), "doc_id").select(
         F.col("before").alias("doc_id"), F.substring("text", F.lit(1), F.col("need")).alias("head")).groupBy("doc_id").agg(
         F.min("head").alias("head"))
     size = F.length("text")
     cut = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - cut), F.coalesce(F.substring("head", F.lit(1), cut), F.lit("")))
-    both = docs.join(heads, "doc_id", "left").select(
+    both = known.join(heads, "doc_id", "left").unionByName(
+        docs.where("doc_id is null").withColumn("head", F.lit(None).cast("string"))).select(
         "doc_id", size.alias("n_chars"), F.xxhash64("text").alias("name"), "text", edited.alias("edited")).withColumn(
         "edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
     versions = both.select("doc_id", "name", "n_chars", "edited_sha256", F.explode(F.array(
