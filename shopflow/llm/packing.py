@@ -149,8 +149,8 @@ def pack_pieces(pieces: DataFrame, limit: int = 1024) -> DataFrame:
                 [*batch.columns[:-1], pa.array(slots[at, 2] + rank - slots[at, 1]), pa.array(slots[at, 3])],
                 [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    # ranks within a length are counted in parts of about 200,000 pieces
-    parts = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(1 + sum(histogram.values()) // 200_000))
+    # ranks within a length are counted in parts, so that a common length needs no task of its own
+    parts = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(min(4096, 1 + sum(histogram.values()) // 5000)))
     ranked = position_in_key(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], parts)
     ranked = ranked.select(*pieces.columns, "position")
     return ranked.mapInArrow(run, ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long")
