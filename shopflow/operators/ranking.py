@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import work_dir
+
 
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -36,6 +38,8 @@ def global_ordinal(df: DataFrame, order: Sequence[Column], col: str = "ordinal",
     number of partitions and sorted inside each; a row's ordinal is its
     position in its partition plus the row count of all earlier partitions.
     Only the per-partition counts (one row per partition) meet in one task.
+    The partitioned rows are written to shared storage once: sampled bounds may
+    differ from one run to the next, so positions and counts must share one.
     ``order`` must be a total order.
     """
     order = list(order)
@@ -43,6 +47,9 @@ def global_ordinal(df: DataFrame, order: Sequence[Column], col: str = "ordinal",
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright("_mid", 33)))
+    path = work_dir(df.sparkSession, "ordinal")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

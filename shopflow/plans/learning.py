@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes, RandomForestClassifier)
 from pyspark.ml.clustering import KMeans, LDA
-from pyspark.ml.feature import CountVectorizer, MinMaxScaler, StandardScaler, Word2Vec
+from pyspark.ml.feature import HashingTF, MinMaxScaler, StandardScaler, Word2Vec
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -190,12 +190,15 @@ def bag_of_words(spark: SparkSession, root: str) -> DataFrame:
                                              "term_count")
 
 
-def topic_model(spark: SparkSession, root: str, k: int = 50, vocab_size: int = 1 << 13,
+def topic_model(spark: SparkSession, root: str, k: int = 50, width: int = 1 << 14,
                 max_iter: int = 10, seed: int = SEED) -> DataFrame:
-    """Topic mixture per document (online LDA over word counts); weights sum to 1."""
+    """Topic mixture per document (online LDA over word counts); weights sum to 1.
+
+    Words are hashed into ``width`` counts, so every word counts and the model's size
+    doesn't depend on the vocabulary.
+    """
     docs = doc_tokens(spark, root).where(F.size("tokens") > 0)
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size).fit(docs)
-    counted = cv.transform(docs)
+    counted = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=width).transform(docs)
     lda = LDA(k=k, maxIter=max_iter, seed=seed, featuresCol="counts", optimizer="online")
     model = lda.fit(counted)
     return model.transform(counted).select("doc_id", vector_to_array("topicDistribution").alias(
@@ -203,15 +206,18 @@ def topic_model(spark: SparkSession, root: str, k: int = 50, vocab_size: int = 1
 
 
 def word_vectors(spark: SparkSession, root: str, size: int = 6, synonyms: int = 30,
-                 seed: int = SEED) -> DataFrame:
+                 seed: int = SEED, min_count: int = 1) -> DataFrame:
     """Six-dimensional word vectors of lower-cased alphabetic tokens; the thirty nearest
-    words to the most frequent word."""
+    words to the most frequent word.
+
+    Words seen fewer than ``min_count`` times are left out; the model grows with the vocabulary.
+    """
     docs = (read_table(spark, root, "documents").where(F.col("text").isNotNull())
             .select(F.filter(F.split(F.lower("text"), "[^a-z]+"), lambda t: t != "").alias("tokens"))
             .where(F.size("tokens") > 0))
     parts = max(1, spark.sparkContext.defaultParallelism)
     model = Word2Vec(vectorSize=size, seed=seed, inputCol="tokens", outputCol="v",
-                     numPartitions=parts, minCount=5).fit(docs)
+                     numPartitions=parts, minCount=min_count).fit(docs)
     counts = docs.select(F.explode("tokens").alias("word")).groupBy("word").count()
     top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(1).first()
     near = model.findSynonyms(top["word"], synonyms)
