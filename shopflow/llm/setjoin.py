@@ -175,6 +175,24 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _leaders() -> Column:
+    """A few nodes of a group, each the first in an order of its own."""
+    return F.array(*(F.min(F.col("node").bitwiseXOR(F.lit(s))).bitwiseXOR(F.lit(s)) for s in _SALTS)).alias("leaders")
+
+
+def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``nodes`` with the component of each, which is the node itself where it has no link."""
+    return nodes.drop("doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _open_entries(entries: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The rows of ``entries`` under which several components meet, with leaders: (entry, node, leaders)."""
+    placed = entries.join(grouped.select("node", "component"), "node")
+    split = placed.groupBy("entry").agg(
+        _leaders(), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return entries.join(split.select("entry", "leaders"), "entry")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by Jaccard similarity: (doc_id, n_shingles, component_id).
 
@@ -186,20 +204,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     id of its group if there is one.  Extra columns are ignored.
 
     First every set is compared with a few leaders of each index entry, which joins most
-    of a large group of near copies without comparing all its pairs.  Then the documents
-    that still lie in different groups but share an entry are compared with each other.
+    of a large group of near copies without comparing all its pairs.  A second such round
+    takes only entries under which different groups still meet, and only leaders whose
+    sketch allows a link.  Then the documents that still lie in different groups but share
+    an entry are compared with each other.
     """
     docs = docs.select("doc_id", "text")
     odd = [f"odd{i}" for i in range(SKETCH)]
     info = stored(docs.mapInArrow(
         _describe(width), "doc_id long, node long, size long, " + ", ".join(f"{c} long" for c in odd)), "sets")
-    nodes = info.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in odd))
+    nodes = stored(info.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in odd)), "nodes")
 
     index = docs.select("text").mapInArrow(_index(width, percent), "entry long, node long").repartition("entry")
-    order = [F.min(F.col("node").bitwiseXOR(F.lit(s))).bitwiseXOR(F.lit(s)) for s in _SALTS]
     leaders = index.groupBy("entry").agg(
-        F.array(*order).alias("leaders"), F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+        _leaders(), F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     met = stored(index.join(leaders.select("entry", "leaders"), "entry"), "met")
 
     wanted = met.select("node").distinct().join(nodes, "node").select("doc_id").distinct()
@@ -217,11 +236,21 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     links = stored(_linked(near, sets, percent), "links")
     groups = connected_components(links, "a", "b")
 
-    grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_entries = met.select("entry", "node").join(grouped, "node")
-    split = open_entries.groupBy("entry").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("entry")
-    rest = stored(open_entries.join(split, "entry"), "open")
+    # each set that still meets other groups is compared with leaders there that it may link with
+    grouped = stored(_grouped(nodes, groups), "grouped")
+    still_open = stored(_open_entries(met.select("entry", "node"), grouped), "open")
+    tries = still_open.select(F.col("node").alias("follower"), F.posexplode("leaders").alias("rule", "leader")).where(
+        "follower <> leader").distinct()
+    stars = tries.join(grouped.alias("a"), F.col("follower") == F.col("a.node")).join(
+        grouped.alias("b"), F.col("leader") == F.col("b.node")).where(
+        (F.col("a.component") != F.col("b.component")) & _may_link(percent)).groupBy("follower", "rule").agg(
+        F.min("leader").alias("leader")).select(
+        F.least("follower", "leader").alias("a"), F.greatest("follower", "leader").alias("b")).distinct()
+    links = stored(links.unionByName(_linked(stars, sets, percent)), "links")
+    grouped = stored(_grouped(nodes, connected_components(links, "a", "b")), "grouped")
+
+    rest = stored(_open_entries(still_open.select("entry", "node"), grouped).select("entry", "node").join(
+        grouped, "node"), "rest")
     across = rest.alias("a").join(rest.alias("b"), (F.col("a.entry") == F.col("b.entry"))
                                   & (F.col("a.component") < F.col("b.component")) & _may_link(percent)).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
