@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of a corpus, with the work on repeated passages shared.
 
 A tokenizer splits a text before it merges bytes, and it always splits before a blank that
-other characters follow.  The stretches between such places, "units", can therefore be
-encoded alone; their tokens, joined, are those of the whole text.
+other characters follow.  The stretches between such places can therefore be encoded alone;
+their tokens, joined, are those of the whole text.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A text can be cut before each match without changing its tokens.
-CUT = re.compile(r" (?=\S)")
-#: Units and chunk bytes that a task remembers before it starts anew.
-MOST_UNITS, MOST_CHUNK_BYTES = 400_000, 48 << 20
+CUT, LAST_CUT = re.compile(r" (?=\S)"), re.compile(r".* (?=\S)", re.DOTALL)
+#: The faster library fails on white space of about a million characters; the other one takes it from here.
+LONG_SPACE = 100_000
+VERY_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
+#: Chunk bytes that a task remembers before it starts anew.
+MOST_CHUNK_BYTES = 48 << 20
 #: A chunk ends where the hash of the last 16 bytes has these bits clear: every 512 bytes on average.
 CHUNK_MASK = np.uint32(511 << 16)
 _GEAR = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
@@ -56,7 +59,7 @@ def _ranked(path: str):
 
 
 class Encoder:
-    """Encodes texts as the tokenizer in a file does, remembering units it has met.
+    """Encodes texts as the tokenizer in a file does.
 
     Token ids come as little-endian unsigned 32-bit numbers, without special tokens added,
     truncation or padding.
@@ -71,13 +74,12 @@ class Encoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ranked = _ranked(path)
-        self.units: dict[str, bytes] = {}
 
-    def plain(self, texts: list[str]) -> list[bytes]:
-        """Tokens of each text, without any memory."""
-        if self.ranked is None or any(s in t for t in texts for s in self.special):
-            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return [array("I", self.ranked.encode_ordinary(t)).tobytes() for t in texts]
+    def encode(self, text: str) -> bytes:
+        if self.ranked is None or any(s in text for s in self.special) or (
+                len(text) >= LONG_SPACE and VERY_LONG_SPACE.search(text)):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return array("I", self.ranked.encode_ordinary(text)).tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for, special tokens included."""
@@ -85,22 +87,6 @@ class Encoder:
             return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
         return self.ranked.decode_bytes(ids.tolist()).decode("utf-8", "replace")
 
-    def following(self, units: list[str]) -> bytes:
-        """Tokens of units that each follow a blank."""
-        known = self.units
-        try:
-            return b"".join([known[u] for u in units])
-        except KeyError:
-            if len(known) > MOST_UNITS:
-                known.clear()
-            new = list({u for u in units if u not in known})
-            known.update(zip(new, self.plain([" " + u for u in new])))
-            return b"".join([known[u] for u in units])
-
-    def encode(self, text: str) -> bytes:
-        first, *rest = CUT.split(text)
-        return (self.plain([first])[0] if first else b"") + self.following(rest)
-
 
 def chunk_ends(data: bytes) -> np.ndarray:
     """Ends of the content-defined chunks of UTF-8 ``data``; each lies between characters.
@@ -133,8 +119,12 @@ class ChunkEncoder(Encoder):
         """(text before the first cut, tokens between the cuts, text after the last), or a text without cuts."""
         found = self.chunks.get(data)
         if found is None:
-            head, *rest = CUT.split(data.decode("utf-8"))
-            found = (head, self.following(rest[:-1]), " " + rest[-1]) if rest else head
+            text = data.decode("utf-8")
+            if first := CUT.search(text):
+                start, end = first.start(), LAST_CUT.match(text).end() - 1
+                found = text[:start], super().encode(text[start:end]), text[end:]
+            else:
+                found = text
             self.held += 3 * len(data) + 200
             if self.held > MOST_CHUNK_BYTES:
                 self.chunks.clear()

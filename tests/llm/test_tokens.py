@@ -32,6 +32,14 @@ def test_encoding_equals_the_tokenizer_and_decodes(spark):
     assert found[-1].ids == []
 
 
+def test_very_long_white_space_is_encoded():
+    whole = Tokenizer.from_file(default_tokenizer())
+    for text in (" " * 1_500_000 + "x y", "a b" + "\n " * 600_000):
+        want = whole.encode(text, add_special_tokens=False).ids
+        for kind in (Encoder, ChunkEncoder):
+            assert np.frombuffer(kind(default_tokenizer()).encode(text), "<u4").tolist() == want
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     whole = Tokenizer.from_file(default_tokenizer())
     texts = made_up_texts() + [None, "same", "same"]
