@@ -28,8 +28,8 @@ from shopflow.operators.sizing import broadcast_if_small
 BAND_WIDTH = 1.4
 #: What the documents that meet under one empty segment cost, in index entries.
 CROWD = 100.0
-#: Words of 64 bits in a parity sketch.
-SKETCH = 8
+#: Words of 64 bits in the parity sketch of every set, and in the wider one that large sets have besides.
+SKETCH, WIDE = 8, 128
 _SALTS = (0, 0x2545F4914F6CDD1D, -0x61C8864680B583EB)
 
 
@@ -99,13 +99,13 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return mixed(np.concatenate(found)).view(np.int64)
 
 
-def parity_sketch(tokens: np.ndarray) -> np.ndarray:
-    """Parities of token counts in 64 * SKETCH cells.
+def parity_sketch(tokens: np.ndarray, words: int = SKETCH) -> np.ndarray:
+    """Parities of token counts in 64 * ``words`` cells.
 
     Two sketches differ in no more bits than their sets in tokens.
     """
-    cell = (tokens & np.uint64(64 * SKETCH - 1)).astype(np.int64)
-    odd = np.bincount(cell, minlength=64 * SKETCH) & 1
+    cell = (tokens & np.uint64(64 * words - 1)).astype(np.int64)
+    odd = np.bincount(cell, minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -118,17 +118,18 @@ def _key(tokens: np.ndarray) -> int:
 def _describe(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, sizes, sketches = [], [], []
+            names, sizes, sketches, wide = [], [], [], []
             for text in batch.column(1):
                 tokens = shingle_hashes(text.as_py(), width)
                 names.append(_key(tokens) if len(tokens) else None)
                 sizes.append(len(tokens))
                 sketches.append(parity_sketch(tokens))
+                wide.append(parity_sketch(tokens, WIDE) if len(tokens) > 64 * SKETCH else None)
             flat = np.array(sketches, np.int64).reshape(-1, SKETCH)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64())]
-                + [pa.array(flat[:, i]) for i in range(SKETCH)],
-                ["doc_id", "node", "size", *(f"odd{i}" for i in range(SKETCH))])
+                + [pa.array(flat[:, i]) for i in range(SKETCH)] + [pa.array(wide, pa.list_(pa.int64()))],
+                ["doc_id", "node", "size", *(f"odd{i}" for i in range(SKETCH)), "wide"])
     return run
 
 
@@ -166,8 +167,23 @@ def _may_link(percent: int) -> Column:
             & ((100 + percent) * bits <= (100 - percent) * sizes))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose token sets reach the similarity."""
+def _linked(pairs: DataFrame, docs: DataFrame, info: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose token sets reach the similarity.
+
+    Wide sketches rule out most pairs of large sets.  Only texts that occur in the remaining
+    pairs are cut into tokens and moved.
+    """
+    wide = info.where("wide is not null").select("node", F.struct("size", "wide").alias("s")).dropDuplicates(["node"])
+    bits = F.aggregate(F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    pairs = stored(pairs.join(wide.select(F.col("node").alias("a"), F.col("s").alias("x")), "a", "left").join(
+        wide.select(F.col("node").alias("b"), F.col("s").alias("y")), "b", "left").where(
+        F.col("x").isNull() | F.col("y").isNull()
+        | ((100 + percent) * bits <= (100 - percent) * (F.col("x.size") + F.col("y.size")))).select("a", "b"), "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = info.join(broadcast_if_small(ends, 1_000_000), "node").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    sets = stored(docs.join(broadcast_if_small(wanted, 1_000_000), "doc_id").select("text").mapInArrow(
+        _tokens(width), "node long, tokens array<long>").dropDuplicates(["node"]), "tokens")
     left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
@@ -212,7 +228,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text")
     odd = [f"odd{i}" for i in range(SKETCH)]
     info = stored(docs.mapInArrow(
-        _describe(width), "doc_id long, node long, size long, " + ", ".join(f"{c} long" for c in odd)), "sets")
+        _describe(width), "doc_id long, node long, size long, " + "".join(f"{c} long, " for c in odd) + "wide array<long>"), "sets")
     nodes = stored(info.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in odd)), "nodes")
 
@@ -221,10 +237,6 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         _leaders(), F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     met = stored(index.join(leaders.select("entry", "leaders"), "entry"), "met")
 
-    wanted = met.select("node").distinct().join(nodes, "node").select("doc_id").distinct()
-    sets = stored(docs.join(broadcast_if_small(wanted, 1_000_000), "doc_id").select("text").mapInArrow(
-        _tokens(width), "node long, tokens array<long>").dropDuplicates(["node"]), "tokens")
-
     # each set meets, for every leader rule, the leader it shares most entries with
     shares = met.select("node", F.posexplode("leaders").alias("rule", "leader")).where("node <> leader").groupBy(
         "node", "rule", "leader").count()
@@ -233,7 +245,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     near = stars.join(nodes.alias("a"), F.col("a") == F.col("a.node")).join(
         nodes.alias("b"), F.col("b") == F.col("b.node")).where(_may_link(percent)).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    links = stored(_linked(near, sets, percent), "links")
+    links = stored(_linked(near, docs, info, width, percent), "links")
     groups = connected_components(links, "a", "b")
 
     # each set that still meets other groups is compared with leaders there that it may link with
@@ -246,7 +258,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         (F.col("a.component") != F.col("b.component")) & _may_link(percent)).groupBy("follower", "rule").agg(
         F.min("leader").alias("leader")).select(
         F.least("follower", "leader").alias("a"), F.greatest("follower", "leader").alias("b")).distinct()
-    links = stored(links.unionByName(_linked(stars, sets, percent)), "links")
+    links = stored(links.unionByName(_linked(stars, docs, info, width, percent)), "links")
     grouped = stored(_grouped(nodes, connected_components(links, "a", "b")), "grouped")
 
     rest = stored(_open_entries(still_open.select("entry", "node"), grouped).select("entry", "node").join(
@@ -254,7 +266,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     across = rest.alias("a").join(rest.alias("b"), (F.col("a.entry") == F.col("b.entry"))
                                   & (F.col("a.component") < F.col("b.component")) & _may_link(percent)).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    groups = connected_components(links.unionByName(_linked(across, sets, percent)), "a", "b")
+    groups = connected_components(links.unionByName(_linked(across, docs, info, width, percent)), "a", "b")
 
     named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
