@@ -106,27 +106,18 @@ def unique_visitors_bitmap(spark: SparkSession, root: str, bits: int = 29) -> Da
                     "visitor_estimate"))
 
 
-def unique_visitors_approx(spark: SparkSession, root: str, rsd: float = 0.01,
-                           exact_below: int = 10_000) -> DataFrame:
-    """Approximate distinct viewers per hour with bounded relative error.
-
-    Every window first gets a HyperLogLog++ estimate (relative standard
-    deviation ``rsd``, fixed memory per window).  Hash collisions make the
-    sketch off by one or two on tiny windows, which is a large relative
-    error, so windows estimated below ``exact_below`` viewers are recounted
-    exactly from their distinct (window, user) pairs; only large windows,
-    where the sketch's error is about ``rsd``, keep the estimate.
+def unique_visitors_approx(spark: SparkSession, root: str, log2_registers: int = 16) -> DataFrame:
+    """Approximate distinct viewers per hour, from one HyperLogLog sketch per window.
+
+    A sketch takes at most ``2 ** log2_registers`` bytes whatever the traffic; its relative
+    standard error is about ``1.04 / sqrt(2 ** log2_registers)``, 0.4 % by default.
     """
     use_utc(spark)
     v = views(read_table(spark, root, "behavior_log")).select(
         F.window("event_time", "1 hour").alias("w"), "user_id")
-    est = v.groupBy("w").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("w")
-    exact = (v.join(small, "w", "left_semi").distinct()
-             .groupBy("w").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, "w", "left")
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    F.coalesce("_exact", "_est").cast("bigint").alias("visitor_estimate")))
+    sketches = v.groupBy("w").agg(F.hll_sketch_agg("user_id", log2_registers).alias("s"))
+    return sketches.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                           F.hll_sketch_estimate("s").alias("visitor_estimate"))
 
 
 def dedupe_behavior_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

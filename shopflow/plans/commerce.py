@@ -106,8 +106,12 @@ def eligible_users(profiles: DataFrame, age: tuple[int, int] = AGE_RANGE) -> Dat
 
 def eligible_actions(actions: DataFrame, profiles: DataFrame,
                      age: tuple[int, int] = AGE_RANGE) -> DataFrame:
-    """Distinct action rows of users whose profile age lies in range (a semi-join)."""
-    return actions.join(eligible_users(profiles, age), "user_id", "left_semi").dropDuplicates()
+    """Distinct action rows of users whose profile age lies in range (a semi-join).
+
+    Repeats go first, spread by whole rows; after the join they would be sought where the
+    join has put them, with all rows of a busy user in one task.
+    """
+    return actions.dropDuplicates().join(eligible_users(profiles, age), "user_id", "left_semi")
 
 
 def category_counts(actions: DataFrame) -> DataFrame:

@@ -295,13 +295,35 @@ def naive_bayes_fit(df: DataFrame):
     ]).fit(df)
 
 
+def class_weights(df: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Per label of ``df`` (label, x array<double>): log prior and log weight of every feature."""
+    sums = df.select("label", F.posexplode("x").alias("j", "v")).groupBy("label", "j").agg(F.sum("v").alias("v"))
+    per_label = sums.groupBy("label").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("j", "v"))), lambda s: s["v"] + smoothing).alias("w"))
+    total = F.aggregate("w", F.lit(0.0), lambda a, v: a + v)
+    priors = df.groupBy("label").agg(F.count("*").alias("n"))
+    return per_label.withColumn("total", total).join(priors, "label").select(
+        "label", F.log(F.col("n") / df.agg(F.count("*")).scalar()).alias("prior"),
+        F.transform("w", lambda v: F.log(v / F.col("total"))).alias("weights"))
+
+
 def naive_bayes(spark: SparkSession, root: str) -> DataFrame:
-    """Multinomial naive Bayes on min-max scaled features, trained and scored on all rows."""
+    """Multinomial naive Bayes on min-max scaled features, trained and scored on all rows.
+
+    Priors are the labels' plain shares of the rows; feature weights are smoothed by 1.0.
+    Equal scores go to the smaller label.
+    """
     v = vectors(spark, root)
-    scored = naive_bayes_fit(v).transform(v)
-    return scored.select("vec_id", F.col("label").cast("int").alias("label"),
-                         F.col("prediction").cast("int").alias("prediction"),
-                         F.array_max(vector_to_array("probability")).alias("probability"))
+    scaled = MinMaxScaler(inputCol="vec", outputCol="scaled").fit(v).transform(v).select(
+        "vec_id", F.col("label").cast("int").alias("label"), vector_to_array("scaled").alias("x"))
+    classes = class_weights(scaled).agg(F.collect_list(F.struct("label", "prior", "weights"))).scalar()
+    scores = F.transform("classes", lambda c: F.struct(
+        (c["prior"] + F.aggregate(F.zip_with("x", c["weights"], lambda a, b: a * b), F.lit(0.0),
+                                  lambda s, t: s + t)).alias("score"), (-c["label"]).alias("order")))
+    best = F.array_max("scores")
+    scored = scaled.withColumn("classes", classes).withColumn("scores", scores).withColumn("best", best)
+    return scored.select("vec_id", "label", (-F.col("best.order")).alias("prediction"), (1 / F.aggregate(
+        "scores", F.lit(0.0), lambda s, c: s + F.exp(c["score"] - F.col("best.score")))).alias("probability"))
 
 
 def decision_tree(spark: SparkSession, root: str, max_depth: int = 5, out: str | None = None

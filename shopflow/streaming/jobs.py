@@ -132,20 +132,25 @@ def resumable_behavior_count(spark: SparkSession, root: str, rows_per_file: int
 
 
 def early_window_results(spark: SparkSession, root: str, size: str = "1 hour",
-                         rows_per_file: int | None = None, delay: str = "1 day",
+                         waves: int = 6, delay: str = "1 day",
                          job_dir: str | None = None) -> DataFrame:
     """Hourly view counts published before each window closes.
 
     In update mode every micro-batch publishes the current value of each
     window it touched, so a consumer sees a running count long before the
-    watermark closes the window.  Returns every published value with its
-    batch id; ``is_latest`` marks the last value published for a window.
+    watermark closes the window.  The log lands in ``waves`` of event time, each
+    of them one micro-batch, so no view is late however the log was split into
+    files.  Returns every published value with its batch id; ``is_latest`` marks
+    the last value published for a window.
     """
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "early-window-results"), "behavior_log")
-    land_in_chunks(read_table(spark, root, "behavior_log"), f"{job.job_dir}/landing",
-                   "behavior_log", rows_per_file)
-    views = (job.source(f"{job.job_dir}/landing", max_files_per_trigger=1, glob="*.parquet")
+    log = read_table(spark, root, "behavior_log")
+    bounds = log.agg(F.percentile_approx("timestamp", [i / waves for i in range(1, waves)])).first()[0] or []
+    wave = sum((F.when(F.col("timestamp") > b, 1).otherwise(0) for b in bounds), F.lit(0))
+    landing = f"{job.job_dir}/landing"
+    log.limit(0).write.parquet(landing)
+    views = (job.source(landing, glob="*.parquet")
              .where(F.col("behavior") == "pv")
              .withColumn("event_time", F.timestamp_seconds("timestamp"))
              .withWatermark("event_time", delay))
@@ -160,7 +165,9 @@ def early_window_results(spark: SparkSession, root: str, size: str = "1 hour",
     def start():
         return (counts.writeStream.foreachBatch(publish).outputMode("update")
                 .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
-    job.run(start)
+    for i in range(len(bounds) + 1):
+        log.where(wave == i).write.mode("append").parquet(landing)
+        job.run(start)
     from pyspark.sql import Window
     published = spark.read.parquet(job.output).drop("b")
     last = F.max("batch_id").over(Window.partitionBy("window_start"))

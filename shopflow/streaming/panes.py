@@ -6,8 +6,9 @@ row per open pane instead of one per open overlapping window.  Closed panes
 land in a pane store; every window whose end the watermark has passed is
 then computed once from the stored panes (see
 :func:`shopflow.operators.timewindows.windows_from_panes`) and appended to
-the output under ``upto=<watermark>``.  The highest ``upto`` written is the
-restart point, so a window is never emitted twice.
+the output under ``upto=<watermark>``.  The highest ``upto`` whose write was
+completed is the restart point, so a window is neither emitted twice nor lost
+when a write breaks off.
 """
 
 from __future__ import annotations
@@ -23,14 +24,16 @@ from shopflow.operators.timewindows import seconds, windows_from_panes
 from shopflow.streaming.replay import Replay
 
 
-def _list_upto(spark, path: str) -> list[int]:
+def _completed(spark, path: str) -> list[int]:
+    """The watermarks up to which ``path`` holds windows; folders of broken-off writes don't count."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return []
     return [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
-            if s.getPath().getName().startswith("upto=")]
+            if s.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
 
 
 def watermark_seconds(query: StreamingQuery) -> int | None:
@@ -72,10 +75,9 @@ class SlidingWindowStream:
         """Append every window whose end lies between the last emission and the watermark."""
         spark = self.job.spark
         hi = watermark_seconds(self.query)
-        done = _list_upto(spark, self.job.output)
+        done = _completed(spark, self.job.output)
         lo = max(done) if done else None
-        if hi is None or (lo is not None and hi <= lo) or not _list_upto_exists(spark,
-                                                                               self.pane_store):
+        if hi is None or (lo is not None and hi <= lo) or not _exists(spark, self.pane_store):
             return
         panes = spark.read.parquet(self.pane_store).drop("batch_id")
         if lo is not None:
@@ -98,14 +100,14 @@ class SlidingWindowStream:
         spark.createDataFrame([marker_row], self.job.marker_schema).write.mode("append").parquet(
             self.job.marker_dir)
         run_once()
-        if _list_upto(spark, self.job.output):
-            return spark.read.parquet(self.job.output).drop("upto")
+        if done := _completed(spark, self.job.output):
+            return spark.read.parquet(*(f"{self.job.output}/upto={mark}" for mark in done))
         empty = spark.createDataFrame([], self.panes.schema)
         windows = windows_from_panes(empty, self.keys, self.size_s, self.slide_s, self.merges)
         return self.finish(windows) if self.finish is not None else windows
 
 
-def _list_upto_exists(spark, path: str) -> bool:
+def _exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
