@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from shopflow.llm.setjoin import allocation, bands, parity_sketch, signatures, similar_documents
+from shopflow.llm.setjoin import WIDE, allocation, bands, parity_sketch, signatures, similar_documents
 from shopflow.llm.shingles import shingle_hashes
 
 
@@ -53,6 +53,12 @@ def test_components_equal_all_pairs(spark):
     rows = made_up_texts(1, 350)
     rows += [(1000, None), (1001, ""), (1002, " \t\n"), (1003, "Über  EINS\x0bzwei"), (1004, "Über eins zwei"),
              (1005, "über eins zwei"), (1006, "a b"), (1006, "a b"), (1007, "x " * 5000)]
+    chance = random.Random(5)
+    for i in range(2000, 2030, 10):  # large sets, from clearly linked to clearly not
+        base = [f"v{chance.randrange(5000)}" for _ in range(1500)]
+        for j in range(10):
+            edits = set(chance.sample(range(1500), 7 * j))
+            rows.append((i + j, " ".join(f"e{i + j}" if k in edits else w for k, w in enumerate(base))))
     docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, node string")
     for width, percent in ((4, 85), (5, 80)):
         found = sorted(tuple(r) for r in similar_documents(docs, width, percent).collect())
@@ -75,8 +81,9 @@ def test_linked_sets_always_share_an_entry():
                 a, b = np.unique(base), np.unique(other)
                 assert 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))
                 assert len(np.intersect1d(signatures(a, percent), signatures(b, percent)))
-                differ = sum(int(x).bit_count() for x in (parity_sketch(a) ^ parity_sketch(b)).view(np.uint64))
-                assert differ <= len(np.setxor1d(a, b))
+                for words in (8, WIDE):
+                    bits = (parity_sketch(a, words) ^ parity_sketch(b, words)).view(np.uint64)
+                    assert sum(int(x).bit_count() for x in bits) <= len(np.setxor1d(a, b))
 
 
 def test_every_allocation_absorbs_all_differences():
