@@ -26,23 +26,26 @@ class LabelModel:
 
 
 def fit_label_model(votes: np.ndarray, start: np.ndarray, trust: float = 0.0,
-                    rounds: int = 25) -> tuple[LabelModel, np.ndarray]:
+                    rounds: int = 25, count: np.ndarray | None = None) -> tuple[LabelModel, np.ndarray]:
     """Estimate the voters of ``votes`` (rows by voters, 0 or 1) by expectation-maximisation.
 
     ``start`` is a first guess of each row's label, and ``trust`` the log odds it adds in every round
     (0 for a mere guess, more for labels that people gave).  Every round refits the rates and the
-    correlations of voters within the classes, then relabels the rows.  Returns the model and the rows' labels between 0 and 1.
+    correlations of voters within the classes, then relabels the rows.  ``count`` tells how many times
+    each row occurs (once if it is missing).  Returns the model and the rows' labels between 0 and 1.
     """
     votes = votes.astype(np.float32)
+    count = np.ones(len(votes)) if count is None else count.astype(float)
     label, model = start.astype(float), None
-    prior = float(np.clip(start.mean(), 1e-4, 0.5)) if len(start) else 0.5
+    prior = float(np.clip(np.average(start, weights=count), 1e-4, 0.5)) if len(start) else 0.5
     heard = votes.any(1)  # where all voters abstain, the guess stands
     for _ in range(rounds):
-        positive, negative = label.sum() + 1e-6, (1 - label).sum() + 1e-6
-        high = (label @ votes + 0.1) / (positive + 0.2)
-        low = (((1 - label) @ votes) + 0.1) / (negative + 0.2)
+        yes, no = label * count, (1 - label) * count
+        positive, negative = yes.sum() + 1e-6, no.sum() + 1e-6
+        high = (yes @ votes + 0.1) / (positive + 0.2)
+        low = (no @ votes + 0.1) / (negative + 0.2)
         rest = votes - np.outer(label, high) - np.outer(1 - label, low)
-        rest = rest.astype(np.float32)
+        rest = (rest * np.sqrt(count)[:, None]).astype(np.float32)
         cross = rest.T @ rest
         spread = np.sqrt(np.maximum(np.diag(cross), 1e-6))
         together = np.clip(cross / np.outer(spread, spread), 0, 1)
@@ -60,17 +63,19 @@ def fit_label_model(votes: np.ndarray, start: np.ndarray, trust: float = 0.0,
 
 
 def fit_linear(row: np.ndarray, feature: np.ndarray, value: np.ndarray, label: np.ndarray, width: int,
-               steps: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+               steps: int = 300, penalty: float = 1e-4, weight: np.ndarray | None = None) -> tuple[np.ndarray, float]:
     """Weights and intercept of a logistic scorer on sparse rows with soft labels.
 
-    ``row``, ``feature`` and ``value`` list the entries other than zero.
+    ``row``, ``feature`` and ``value`` list the entries other than zero.  ``weight`` tells how much each
+    row counts, all alike if it is missing.
     """
-    weights, bias, n = np.zeros(width), 0.0, max(1, len(label))
+    weights, bias = np.zeros(width), 0.0
+    part = np.full(len(label), 1 / max(1, len(label))) if weight is None else weight / weight.sum()
     m, v = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
         odds = bias + np.bincount(row, weights[feature] * value, len(label))
-        error = 1 / (1 + np.exp(-np.clip(odds, -40, 40))) - label
-        slope = np.append(np.bincount(feature, error[row] * value, width) / n + penalty * weights, error.sum() / n)
+        error = part * (1 / (1 + np.exp(-np.clip(odds, -40, 40))) - label)
+        slope = np.append(np.bincount(feature, error[row] * value, width) + penalty * weights, error.sum())
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope * slope
         move = 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]

@@ -1,10 +1,11 @@
 import datetime
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopflow.llm.pseudonyms import _luhn_sum, pseudonym, with_pseudonyms
-from shopflow.llm.quality import of_good_quality, score_quality
+from shopflow.llm.quality import _scores, fit_quality, of_good_quality, score_quality
 from shopflow.llm.toxicity import score_toxicity, without_toxic
 
 #: Made-up personal data and credentials.
@@ -67,3 +68,14 @@ def test_quality_without_labels(spark):
     score = {r.doc_id: r.score for r in score_quality(docs).collect()}
     assert sum((score[i] >= 0.5) == good for i, _, good in rows) >= 490
     assert of_good_quality(docs.limit(0)).collect() == []
+
+
+def test_quality_learns_kinds_too_rare_for_a_plain_sample(spark):
+    chance = random.Random(6)
+    copied = made_up_prose(chance, 60)
+    texts = [made_up_prose(chance, 60) for _ in range(2000)] + [copied] * 1000
+    texts += [made_up_prose(chance, 60).replace(" ", " | ") for _ in range(4)]
+    model = fit_quality(spark.createDataFrame([(t,) for t in texts], "text string"), most_rows=150)
+    fresh = [made_up_prose(chance, 60) for _ in range(20)]
+    assert (_scores(pa.array([*fresh, copied]), model, {}) >= 0.5).all()
+    assert (_scores(pa.array([t.replace(" ", " | ") for t in fresh]), model, {}) < 0.5).all()
