@@ -61,7 +61,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 8000, most
     """Feature weights and intercept, from at most about ``most_rows`` labelled texts.
 
     ``labels`` has doc_id and toxic (0, 1 or null).  The rows are chosen by a hash of doc_id, so the
-    sample is the same in every run.  Without positive or negative labels every text scores alike.
+    sample is the same in every run.  At most ``most_terms`` terms, those in the most toxic texts, are voters
+    that correct the labels; the classifier then learns from all terms, and more readily from those that
+    toxic texts have more often.  Without positive or negative labels every text scores alike.
     """
     usable = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = most_rows / max(1, usable.count())
@@ -87,16 +89,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 8000, most
     lift = (toxic + 0.1) / label.sum() * (len(label) - label.sum()) / (with_term - toxic + 0.5)
     voters = np.flatnonzero((toxic >= 3) & (lift >= 10))
     voters = voters[np.argsort(-toxic[voters], kind="stable")][:most_terms]
-    if not len(voters):
-        return {}, float(np.log(label.mean() / (1 - label.mean())))
     column = np.full(len(names), -1)
     column[voters] = np.arange(len(voters))
     entry = np.flatnonzero(column[place] >= 0)
     votes = np.zeros((len(label), len(voters)), np.float32)
     votes[row[entry], column[place[entry]]] = 1
-    _, posterior = fit_label_model(votes, label, trust=4.0)
-    weights, bias = fit_linear(row[entry], column[place[entry]], np.ones(len(entry)), posterior, len(voters))
-    return dict(zip(names[voters].tolist(), weights.tolist())), bias
+    posterior = fit_label_model(votes, label, trust=4.0)[1] if len(voters) else label
+    share = label.mean()
+    more_often = np.log((toxic / (3 * share) + 1) / ((with_term - toxic) / (3 * (1 - share)) + 1))
+    value = np.maximum(more_often, 0) ** 2 + 0.02
+    weights, bias = fit_linear(row, place, value[place], posterior, len(names), steps=100)
+    return dict(zip(names.tolist(), (weights * value).tolist())), bias
 
 
 def toxicity_scorer(model: tuple[dict[int, float], float]) -> Callable[[str | None], float]:

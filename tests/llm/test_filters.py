@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shopflow.llm.pseudonyms import _luhn_sum, pseudonym, with_pseudonyms
 from shopflow.llm.quality import _scores, fit_quality, of_good_quality, score_quality
-from shopflow.llm.toxicity import score_toxicity, without_toxic
+from shopflow.llm.toxicity import fit_toxicity, score_toxicity, toxicity_scorer, without_toxic
 
 #: Made-up personal data and credentials.
 SECRETS = ["jane.doe7@mail.example.com", "4111111111111111", "4111-1111-1111-1111", "+1 (212) 555-0147", "192.0.2.44",
@@ -58,6 +58,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert score_toxicity(docs, labels.limit(0)).where("score >= 0.7").count() == 0
 
 
+def test_toxic_words_that_are_no_voters_count(spark):
+    chance, rows = random.Random(9), []
+    for i in range(400):  # both insults are invented
+        insult = {0: " grobnik", 1: " grobnik", 2: " zwalk"}.get(i % 12, "")
+        rows.append((i, made_up_prose(chance, 30) + insult, int(i % 12 < 3)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity_scorer(fit_toxicity(table.drop("toxic"), table.drop("text"), most_terms=2))
+    prose = made_up_prose(chance, 30)
+    assert score(prose) < 0.7 <= min(score(prose + " grobnik"), score(prose + " zwalk"))
+
+
 def test_quality_without_labels(spark):
     chance, rows = random.Random(4), []
     for i in range(500):
