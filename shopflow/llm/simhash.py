@@ -1,9 +1,9 @@
 """SimHash fingerprints of texts and the search for fingerprints a few bits apart.
 
-A word counts where it first occurs, so repeated lines don't drown the rest.  Every term
-(two words that follow each other in this order, weighted by their length) votes on each
-bit of the fingerprint, for or against as that bit of the term's hash is set; the majority
-is the bit.  Texts that share most of their weight get fingerprints that
+Every term (two words that follow each other in this order) votes on each bit of the
+fingerprint, for or against as that bit of the term's hash is set; the majority is the bit.
+A term weighs as much as its words are long and votes once however often it occurs, so
+repeated lines don't drown the rest.  Texts that share most of their weight get fingerprints that
 differ in few bits.  Everything here is a column expression or a join, so it runs
 inside the engine.
 """
@@ -49,6 +49,12 @@ def _majority(word: int) -> Column:
     return F.concat(*digits)
 
 
+def _term(first: Column, second: Column) -> Column:
+    """A hash of two words with their weight in its lowest six bits."""
+    weight = sum((F.least(F.coalesce(F.length(w), F.lit(0)), F.lit(HEAVIEST)) for w in (first, second)), F.lit(0))
+    return F.xxhash64(first, second).bitwiseAND(F.lit(-64)).bitwiseOR(weight.cast("long"))
+
+
 def fingerprints(texts: DataFrame, text: str = "text") -> DataFrame:
     """A fingerprint of 32 hexadecimal digits for every distinct row of ``texts``.
 
@@ -58,12 +64,10 @@ def fingerprints(texts: DataFrame, text: str = "text") -> DataFrame:
     50 million words a text.
     """
     keys = [c for c in texts.columns if c != text]
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), SPACES)).alias("_words")
-    term = F.explode(F.arrays_zip("_words", F.slice("_words", 2, F.size("_words")).alias("_following"))).alias("_term")
-    first, second = F.col("_term._words"), F.col("_term._following")
-    weight = F.least(F.length(first), F.lit(HEAVIEST)) + F.least(F.coalesce(F.length(second), F.lit(0)), F.lit(HEAVIEST))
-    voted = texts.select(*keys, words).select(*keys, term).select(
-        *keys, F.xxhash64(first, second).alias("h0"), weight.cast("long").alias("weight")).withColumn(
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), SPACES).alias("_words")
+    terms = F.array_distinct(F.zip_with("_words", F.slice("_words", 2, F.size("_words")), _term))
+    voted = texts.select(*keys, words).select(*keys, F.explode(terms).alias("_term")).select(
+        *keys, F.xxhash64("_term").alias("h0"), F.col("_term").bitwiseAND(F.lit(63)).alias("weight")).withColumn(
         "h1", F.xxhash64("h0"))
     sums = voted.groupBy(*keys).agg(F.sum("weight").alias("total"), *_votes())
     return sums.select(*keys, F.concat(_majority(1), _majority(0)).alias("fingerprint"))

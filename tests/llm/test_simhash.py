@@ -8,14 +8,15 @@ from shopflow.llm.simhash import BITS, HEAVIEST, edit_stability, fingerprints, n
 
 
 def brute(text):
-    words = list(dict.fromkeys(re.split(r"[ \t\n\x0B\f\r]+", (text or "").lower())))
+    words = re.split(r"[ \t\n\x0B\f\r]+", (text or "").lower())
     votes, total = [0] * BITS, 0
-    for first, second in zip(words, words[1:] + [None]):
+    for first, second in set(zip(words, words[1:] + [None])):
         h = xxhash.xxh64_intdigest(first.encode(), 42)
         weight = min(len(first), HEAVIEST)
         if second is not None:
             h = xxhash.xxh64_intdigest(second.encode(), h)
             weight += min(len(second), HEAVIEST)
+        h = xxhash.xxh64_intdigest((h & ~63 | weight).to_bytes(8, "little"), 42)
         h |= xxhash.xxh64_intdigest(h.to_bytes(8, "little"), 42) << 64
         total += weight
         for bit in range(BITS):
@@ -69,3 +70,12 @@ def test_block_tables_find_every_near_fingerprint(spark):
 def test_extra_keys_are_kept(spark):
     found = fingerprints(spark.createDataFrame([(1, "de", "eins zwei")], "id int, lang string, text string")).first()
     assert tuple(found) == (1, "de", brute("eins zwei"))
+
+
+def test_order_counts_when_no_new_word_comes(spark):
+    chance = random.Random(8)
+    words = [f"w{i}" for i in range(50)]
+    start = " ".join(words)
+    texts = [" ".join([start, *(chance.choice(words) for _ in range(400))]) for _ in range(2)] + [start]
+    found = [r.fingerprint for r in fingerprints(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()]
+    assert len(set(found)) == 3
