@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.llm.packing import pack_documents
 from shopflow.llm.pseudonyms import with_pseudonyms
@@ -25,12 +26,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its runs of five words.
+    """Keep one row of each group that shares 80 % of its runs of five words, the one with the smallest doc_id.
 
+    Every row is a document of its own, also where rows repeat a doc_id or have none.
     Documents without words are no duplicates of each other and stay.
     """
-    groups = similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    # stored, as the numbers may differ when they are made again
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -127,9 +127,9 @@ def _describe(width: int):
                 wide.append(parity_sketch(tokens, WIDE) if len(tokens) > 64 * SKETCH else None)
             flat = np.array(sketches, np.int64).reshape(-1, SKETCH)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.int64()), pa.array(sizes, pa.int64())]
+                [batch.column(0), batch.column(2), pa.array(names, pa.int64()), pa.array(sizes, pa.int64())]
                 + [pa.array(flat[:, i]) for i in range(SKETCH)] + [pa.array(wide, pa.list_(pa.int64()))],
-                ["doc_id", "node", "size", *(f"odd{i}" for i in range(SKETCH)), "wide"])
+                ["doc_id", "key", "node", "size", *(f"odd{i}" for i in range(SKETCH)), "wide"])
     return run
 
 
@@ -181,8 +181,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, info: DataFrame, width: int, perc
         | ((100 + percent) * bits <= (100 - percent) * (F.col("x.size") + F.col("y.size")))).select("a", "b"), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = info.join(broadcast_if_small(ends, 1_000_000), "node").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = stored(docs.join(broadcast_if_small(wanted, 1_000_000), "doc_id").select("text").mapInArrow(
+        F.coalesce(F.min("doc_id"), F.min("key")).alias("key")).select("key").distinct()
+    sets = stored(docs.join(broadcast_if_small(wanted, 1_000_000), "key").select("text").mapInArrow(
         _tokens(width), "node long, tokens array<long>").dropDuplicates(["node"]), "tokens")
     left = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
@@ -216,8 +216,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ``width`` words.  One row comes back per row of ``docs``; ``component_id`` is the
     smallest doc_id reachable by links.  Equal texts count as one set whatever their
     number.  Texts without words (null, empty, white space) have no shingles and link
-    with nothing; a row without doc_id links with nothing that has none, and takes the
-    id of its group if there is one.  Extra columns are ignored.
+    with nothing.  Rows without doc_id link like others and take the id of their group, null
+    if no row there has one.  Extra columns are ignored.
 
     First every set is compared with a few leaders of each index entry, which joins most
     of a large group of near copies without comparing all its pairs.  A second such round
@@ -225,10 +225,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sketch allows a link.  Then the documents that still lie in different groups but share
     an entry are compared with each other.
     """
-    docs = docs.select("doc_id", "text")
+    # texts are found again by their id, or by a hash where they have none
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.xxhash64("text")).alias("key"))
     odd = [f"odd{i}" for i in range(SKETCH)]
     info = stored(docs.mapInArrow(
-        _describe(width), "doc_id long, node long, size long, " + "".join(f"{c} long, " for c in odd) + "wide array<long>"), "sets")
+        _describe(width), "doc_id long, key long, node long, size long, " + "".join(f"{c} long, " for c in odd) + "wide array<long>"), "sets")
     nodes = stored(info.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in odd)), "nodes")
 

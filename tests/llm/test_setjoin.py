@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from corpus_pipeline import drop_near_duplicates
 from shopflow.llm.setjoin import WIDE, allocation, bands, parity_sketch, signatures, similar_documents
 from shopflow.llm.shingles import shingle_hashes
 
@@ -99,3 +100,15 @@ def test_shingles_equal_words():
     for text in ("A b\tc d E", "ß ẞ ÀÉ àé", "\x00 \x1f x", "eins", ""):
         assert len(shingle_hashes(text, 4)) == len(shingles(text, 4))
     assert np.array_equal(shingle_hashes("A  B c D", 4), shingle_hashes("a b\nC d ", 4))
+
+
+def test_rows_without_id_or_with_a_repeated_one(spark):
+    words = [f"w{i}" for i in range(100)]
+    near = [" ".join([*words[:100 - n], *(f"x{i}" for i in range(n))]) for n in (0, 6, 12)]
+    other = " ".join(f"y{i}" for i in range(40))
+    schema = "doc_id long, text string"
+    chain = spark.createDataFrame([(1, near[0]), (None, near[1]), (2, near[2])], schema)
+    assert {r.component_id for r in similar_documents(chain).collect()} == {1}
+    rows = [(1, near[0]), (1, near[0]), (2, near[1]), (2, other), (None, near[0]), (None, near[1]), (3, ""), (3, "")]
+    found = drop_near_duplicates(spark, spark.createDataFrame(rows, schema), "").collect()
+    assert sorted(tuple(r) for r in found) == [(1, near[0]), (2, other), (3, ""), (3, "")]
