@@ -14,13 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
 from shopflow.llm.stored import stored
 
-#: Vectors for each pivot, and the most pivots.
+#: Vectors for each pivot, and the most pivots for vectors of one length.
 CELL, MOST_PIVOTS = 20_000, 512
 #: Vectors in one block of a cell's join.
 BLOCK = 4000
@@ -33,26 +34,42 @@ def _matrix(vectors: pa.Array | pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True) if len(rows) else rows.reshape(0, 0)
 
 
-def _cells(pivots: np.ndarray, reach: float):
-    """Send each vector home and across every border it may have a partner behind."""
-    gaps = np.linalg.norm(pivots[:, None] - pivots[None], axis=2)
+def _cells(pivots: dict[int, np.ndarray], reach: float):
+    """Send each vector home and across every border it may have a partner behind.
+
+    ``pivots`` are listed by the length of vectors; no two lengths have a cell in common.
+    """
+    gaps = {length: np.linalg.norm(p[:, None] - p[None], axis=2) for length, p in pivots.items()}
+    first = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            near = _matrix(batch.column(2).to_numpy(zero_copy_only=False)) @ pivots.T
-            home = near.argmax(1)
-            # distance to the border between the home cell and every other one
-            border = (near[np.arange(len(home)), home][:, None] - near) / np.maximum(gaps[home], 1e-12)
-            # a pair meets in the higher of its two cells
-            row, cell = np.nonzero((border <= reach + SLACK) & (np.arange(len(pivots)) >= home[:, None]))
-            yield pa.RecordBatch.from_arrays(
-                [*(c.take(pa.array(row)) for c in batch.columns), pa.array(cell.astype(np.int32)),
-                 pa.array(cell == home[row])], [*batch.schema.names, "cell", "home"])
+            lengths = pc.list_value_length(batch.column(2)).to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths).tolist():
+                part = batch.take(pa.array(np.flatnonzero(lengths == length)))
+                near = _matrix(part.column(2).to_numpy(zero_copy_only=False)) @ pivots[length].T
+                home = near.argmax(1)
+                # distance to the border between the home cell and every other one
+                border = (near[np.arange(len(home)), home][:, None] - near) / np.maximum(gaps[length][home], 1e-12)
+                # a pair meets in the higher of its two cells
+                row, cell = np.nonzero((border <= reach + SLACK) & (np.arange(near.shape[1]) >= home[:, None]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.take(pa.array(row)) for c in part.columns), pa.array((first[length] + cell).astype(np.int32)),
+                     pa.array(cell == home[row])], [*batch.schema.names, "cell", "home"])
     return run
 
 
+def _pivots(distinct: DataFrame) -> dict[int, np.ndarray]:
+    """For each length of vectors, those with the smallest hashes: a sample that doesn't depend on the order of rows."""
+    found = {}
+    for length, n, least in distinct.groupBy(F.size("embedding")).agg(F.count("*"), F.min_by("embedding", "node")).collect():
+        wanted = min(MOST_PIVOTS, 1 + n // CELL)
+        chosen = [least] if wanted == 1 else [r[0] for r in distinct.where(F.size("embedding") == length).orderBy(
+            "node").limit(wanted).select("embedding").collect()]
+        found[length] = _matrix(pd.Series(chosen, dtype=object))
+    return found
+
+
 def _join_block(threshold: float):
     """Links within one pair of blocks: per linked vector, how many it has there and one vector of its group."""
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -83,12 +100,11 @@ def _join_block(threshold: float):
 def similar_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """Links between vectors of equal label: (vec_id, n_links, component_id, kept).
 
-    ``vectors`` has vec_id, embedding and label.  Two vectors link when their labels are equal and not
-    null and their cosine, in double precision, is at least ``threshold``.  ``n_links`` counts the
+    ``vectors`` has vec_id, embedding and label.  Two vectors link when they are equally long, their labels
+    are equal and not null and their cosine, in double precision, is at least ``threshold``.  ``n_links`` counts the
     others that a vector links with, ``component_id`` is the smallest vec_id reachable by links, and
     ``kept`` marks one vector of each group.  Vectors that are null, empty, zero or hold null or
-    non-finite numbers link with nothing, and neither do those of another length than the pivots.
-    Rows repeated with one vec_id count as one vector each.
+    non-finite numbers link with nothing.  Rows repeated with one vec_id count as one vector each.
 
     Equal vectors are joined once, whatever their number.  Where vectors have no near pivots, as random
     ones of many dimensions, most are copied to most cells and the join compares all pairs of a label.
@@ -104,14 +120,10 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
         F.count("*").alias("copies"), F.first("value").alias("value")).select(
         "node", "copies", "value.embedding", "value.label"), "distinct")
 
-    n = distinct.count()
-    wanted = min(MOST_PIVOTS, 1 + n // CELL)
-    # the vectors with the smallest hashes: a sample that doesn't depend on the order of rows
-    pivots = _matrix(pd.Series([r[0] for r in distinct.orderBy("node").limit(wanted).select("embedding").collect()], dtype=object)) if n else None
-    if n:
-        width = pivots.shape[1]
+    pivots = _pivots(distinct)
+    if pivots:
         reach = math.sqrt(2 - 2 * threshold)
-        placed = stored(distinct.where(F.size("embedding") == width).select("node", "copies", "embedding", "label").mapInArrow(
+        placed = stored(distinct.select("node", "copies", "embedding", "label").mapInArrow(
             _cells(pivots, reach), "node long, copies long, embedding array<float>, label int, cell int, home boolean"), "cells")
         # blocks keep groups small however many vectors a cell has; each pair of blocks is one group
         sizes = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

@@ -12,7 +12,7 @@ def brute(rows, threshold):
         return v / np.linalg.norm(v)
     units = [unit(v) for _, v, _ in rows]
     links = {i: {j for j in range(len(rows)) if j != i and units[i] is not None and units[j] is not None
-                 and rows[i][2] == rows[j][2] is not None and units[i] @ units[j] >= threshold} for i in range(len(rows))}
+                 and rows[i][2] == rows[j][2] is not None and len(units[i]) == len(units[j]) and units[i] @ units[j] >= threshold} for i in range(len(rows))}
     found = []
     for i, (name, _, _) in enumerate(rows):
         seen, todo = {i}, [i]
@@ -44,3 +44,12 @@ def test_links_equal_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_vectors_of_each_length_link_among_themselves(spark, monkeypatch):
+    chance = np.random.default_rng(2)
+    centres = chance.normal(size=(4, 8))
+    rows = [(i, [float(np.float32(x)) for x in centres[i % 4] + chance.normal(size=8) * 0.2][:8 if i % 3 else 5], 1) for i in range(60)]
+    monkeypatch.setattr(vectors, "CELL", 15)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    assert sorted(tuple(r) for r in vectors.similar_vectors(table).collect()) == brute(rows, 0.93)
