@@ -29,6 +29,7 @@ SCHEMAS: dict[str, str] = {
     "login_events": "user_id bigint, ip string, event_type string, event_time bigint",
     "order_events": "order_id bigint, event_type string, tx_id string, event_time bigint",
     "receipts": "tx_id string, pay_channel string, event_time bigint",
+    "address_ranges": "range_start bigint, range_end bigint, city string",
     "events": (
         "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, "
         "props string"),

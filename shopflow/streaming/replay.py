@@ -58,12 +58,13 @@ class Replay:
         marker = self.spark.readStream.schema(SCHEMAS[self.table]).parquet(self.marker_dir)
         return data.unionByName(marker)
 
-    def run(self, start: Callable[[], StreamingQuery], marker_row: dict | None = None) -> None:
-        """Process all available input, then (when given) land the marker and resume."""
+    def run(self, start: Callable[[], StreamingQuery], *marker_rows: dict | None) -> None:
+        """Process all available input, then (when given) land the markers and resume."""
         query = start()
         query.awaitTermination()
-        if marker_row is not None:
-            self.spark.createDataFrame([marker_row], SCHEMAS[self.table]).write.mode(
+        markers = [row for row in marker_rows if row is not None]
+        if markers:
+            self.spark.createDataFrame(markers, SCHEMAS[self.table]).write.mode(
                 "append").parquet(self.marker_dir)
             query = start()
             query.awaitTermination()
