@@ -16,6 +16,7 @@ from shopflow.operators.ranking import top_n_per_group
 from shopflow.operators.sizing import broadcast_if_small
 from shopflow.operators.timewindows import sliding_count
 from shopflow.session import use_utc, work_dir
+from shopflow.sources.files import land_once, time_waves
 from shopflow.sources.tables import read_table
 from shopflow.streaming.replay import Replay
 
@@ -235,23 +236,22 @@ def moving_two_day_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_tolerant_count(spark: SparkSession, root: str, size: str = "1 minute",
-                        lateness: str = "60 seconds", rows_per_file: int | None = None,
+                        lateness: str = "60 seconds", waves: int = 6,
                         job_dir: str | None = None) -> DataFrame:
     """Per-minute click counts that accept rows up to ``lateness`` late and revise the window.
 
-    The clicks are landed in arrival order as files of at most
-    ``rows_per_file`` rows and read one file per trigger.  In update mode a
+    The clicks land in ``waves`` of event time, each of them one micro-batch, so none is later
+    than allowed however the table was split into files.  In update mode a
     window's count is re-emitted whenever late rows within the watermark
     revise it; rows later than that are dropped and show up in the query's
     ``numRowsDroppedByWatermark`` metric.  Returns, per window, the last
     emitted count and how many times it was emitted.
     """
-    from shopflow.sources.files import land_in_chunks
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "late-tolerant-count"), "ad_clicks")
-    land_in_chunks(read_table(spark, root, "ad_clicks"), f"{job.job_dir}/landing", "ad_clicks",
-                   rows_per_file)
-    stream = (job.source(f"{job.job_dir}/landing", max_files_per_trigger=1, glob="*.parquet")
+    clicks, landing = read_table(spark, root, "ad_clicks"), f"{job.job_dir}/landing"
+    clicks.limit(0).write.mode("ignore").parquet(landing)
+    stream = (job.source(landing, glob="*.parquet")
               .withColumn("click_time", F.timestamp_seconds("timestamp"))
               .withWatermark("click_time", lateness))
     counts = stream.groupBy(F.window("click_time", size).alias("w")).agg(
@@ -265,7 +265,9 @@ def late_tolerant_count(spark: SparkSession, root: str, size: str = "1 minute",
     def start():
         return (counts.writeStream.foreachBatch(write).outputMode("update")
                 .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
-    job.run(start)
+    for i, part in enumerate(time_waves(clicks, "timestamp", waves)):
+        land_once(part, f"{landing}/{i}")
+        job.run(start)
     emitted = spark.read.parquet(job.output)
     return emitted.groupBy("window_start", "window_end").agg(
         F.max_by("click_count", "batch_id").alias("click_count"),

@@ -249,7 +249,8 @@ def stratified_session_sample(spark: SparkSession, root: str, total: int = 100,
     use_utc(spark)
     actions = read_actions(spark, root).join(
         eligible_users(read_table(spark, root, "user_profiles")), "user_id", "left_semi")
-    starts = session_starts(summarise_sessions(actions))
+    # a repeated row doesn't change when a session starts, so repeats need not be removed
+    starts = session_starts(actions.groupBy("session_id").agg(F.min(parse_time("action_time")).alias("start_time")))
     return stratified_quota_sample(starts, "session_id", "start_day", "start_hour", total, seed
                                    ).select("session_id", "start_day", "start_hour", "start_time")
 
@@ -300,8 +301,8 @@ def session_statistics_job(spark: SparkSession, root: str, task_id: str = "sessi
     sample = stratified_quota_sample(session_starts(passing), "session_id", "start_day",
                                      "start_hour", 100, 7)
     sample.select(tag, "*").write.mode("overwrite").parquet(f"{out}/sample")
-    kept = actions.join(passing.select("session_id"), "session_id", "left_semi").dropDuplicates()
-    kept = kept.persist()
+    # repeats go before the join, which would bring all rows of a session into one task
+    kept = actions.dropDuplicates().join(passing.select("session_id"), "session_id", "left_semi").persist()
     cats = rank_categories(kept, 10).persist()
     cats.select(tag, "*").write.mode("overwrite").parquet(f"{out}/top_categories")
     rank_sessions_per_category(kept, cats, 10).select(tag, "*").write.mode("overwrite").parquet(

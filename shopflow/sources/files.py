@@ -90,6 +90,21 @@ def land_in_chunks(df: DataFrame, folder: str, name: str, rows_per_file: int | N
     return cap
 
 
+def land_once(df: DataFrame, folder: str, rows_per_file: int | None = None) -> None:
+    """Write ``df`` to ``folder`` unless an earlier run of the job has done so to the end."""
+    spark = df.sparkSession
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if not mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark):
+        df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file or 0).parquet(folder)
+
+
+def time_waves(df: DataFrame, ts: str, waves: int) -> list[DataFrame]:
+    """Split ``df`` into at most ``waves`` parts of about equal size by ``ts``, earliest first; nulls come first."""
+    bounds = df.agg(F.percentile_approx(ts, [i / waves for i in range(1, waves)])).first()[0] or []
+    wave = sum((F.when(F.col(ts) > b, 1).otherwise(0) for b in bounds), F.lit(0))
+    return [df.where(wave == i) for i in range(len(bounds) + 1)]
+
+
 def rows_for_batches(df: DataFrame, batches: int) -> int:
     """A per-file row cap that spreads ``df`` over about ``batches`` files."""
     n = df.count()

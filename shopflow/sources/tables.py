@@ -58,12 +58,15 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None, glob: str | None = None
                  ) -> DataFrame:
     """Stream read of one table: Parquet files landing in ``root`` whose names
-    match ``glob`` (by default ``<name>.parquet``), under the declared schema."""
+    match ``glob`` (by default ``<name>.parquet``), under the declared schema.  With a
+    ``glob``, folders inside ``root`` are read too."""
     folder, pattern = root, glob or f"{name}.parquet"
     if glob is None and _is_dir(spark, table_path(root, name)):
         # a table stored as a folder of part files: stream the folder itself
         folder, pattern = table_path(root, name), "*.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern)
+    if glob:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

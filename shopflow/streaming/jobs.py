@@ -16,8 +16,8 @@ from shopflow.functions.text import space_tokens
 from shopflow.functions.times import parse_time
 from shopflow.operators.timewindows import sliding_count
 from shopflow.session import use_utc, work_dir
-from shopflow.sources.files import land_in_chunks
-from shopflow.sources.tables import SCHEMAS, read_table
+from shopflow.sources.files import land_in_chunks, land_once, rows_for_batches, time_waves
+from shopflow.sources.tables import SCHEMAS, read_table, stream_table
 from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay
 
 MARKETING_MARKER = {"user_id": "end-of-input", "behavior": "CLICK", "channel": "end-of-input",
@@ -80,23 +80,18 @@ def ingest_files(spark: SparkSession, folder: str, table: str, out: str, checkpo
 
 def stream_file_ingest(spark: SparkSession, root: str, rows_per_file: int | None = None,
                        job_dir: str | None = None) -> DataFrame:
-    """Behaviour-log files ingested as they land, one file per trigger, restartable."""
+    """Behaviour-log files ingested as they land, one file per trigger.
+
+    Started again with the same ``job_dir``, it goes on where it stopped: the log lands once.
+    """
     job = job_dir or work_dir(spark, "stream-file-ingest")
-    land_in_chunks(read_table(spark, root, "behavior_log"), f"{job}/landing", "behavior_log",
-                   rows_per_file)
+    log = read_table(spark, root, "behavior_log")
+    land_once(log, f"{job}/landing", rows_per_file or rows_for_batches(log, 6))
     ingest_files(spark, f"{job}/landing", "behavior_log", f"{job}/output",
                  f"{job}/checkpoint").awaitTermination()
     return spark.read.schema(SCHEMAS["behavior_log"]).parquet(f"{job}/output")
 
 
-def two_waves(df: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into an earlier and a later half by ``ts`` (every row in exactly one)."""
-    mid = df.agg(F.percentile_approx(ts, 0.5).alias("m"))
-    first = df.join(F.broadcast(mid), F.col(ts) < F.col("m")).drop("m")
-    second = df.join(F.broadcast(mid), ~(F.col(ts) < F.col("m")) | F.col(ts).isNull()).drop("m")
-    return (first, second)
-
-
 def resumable_behavior_count(spark: SparkSession, root: str, rows_per_file: int | None = None,
                              job_dir: str | None = None) -> DataFrame:
     """All-time event count per behaviour, surviving a stop and restart midway.
@@ -106,15 +101,14 @@ def resumable_behavior_count(spark: SparkSession, root: str, rows_per_file: int
     first wave and restarts from its checkpoint for the second; the running
     counts live in the checkpointed state and the complete-mode result table
     is rewritten by every micro-batch, so nothing is lost or counted twice.
+    Each wave lands once, so the whole job can be started again with the same ``job_dir``.
     """
     job = job_dir or work_dir(spark, "resumable-behavior-count")
     log = read_table(spark, root, "behavior_log")
-    first, second = two_waves(log, "timestamp")
-    from shopflow.sources.files import rows_for_batches
     rows_per_file = rows_per_file or rows_for_batches(log, 6)
-    first.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(f"{job}/landing")
-    counts = (spark.readStream.schema(SCHEMAS["behavior_log"]).option("pathGlobFilter", "*.parquet")
-              .option("maxFilesPerTrigger", "1").parquet(f"{job}/landing")
+    first, *later = time_waves(log, "timestamp", 2)
+    land_once(first, f"{job}/landing/0", rows_per_file)
+    counts = (stream_table(spark, f"{job}/landing", "behavior_log", 1, glob="*.parquet")
               .groupBy("behavior").agg(F.count(F.lit(1)).alias("event_count")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -125,8 +119,9 @@ def resumable_behavior_count(spark: SparkSession, root: str, rows_per_file: int
                 .option("checkpointLocation", f"{job}/checkpoint").trigger(availableNow=True)
                 .start())
     start().awaitTermination()
-    second.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(f"{job}/landing")
-    start().awaitTermination()
+    for i, wave in enumerate(later, 1):
+        land_once(wave, f"{job}/landing/{i}", rows_per_file)
+        start().awaitTermination()
     latest = spark.read.parquet(f"{job}/result").agg(F.max("v")).first()[0]
     return spark.read.parquet(f"{job}/result/v={latest}").select("behavior", "event_count")
 
@@ -146,10 +141,8 @@ def early_window_results(spark: SparkSession, root: str, size: str = "1 hour",
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "early-window-results"), "behavior_log")
     log = read_table(spark, root, "behavior_log")
-    bounds = log.agg(F.percentile_approx("timestamp", [i / waves for i in range(1, waves)])).first()[0] or []
-    wave = sum((F.when(F.col("timestamp") > b, 1).otherwise(0) for b in bounds), F.lit(0))
     landing = f"{job.job_dir}/landing"
-    log.limit(0).write.parquet(landing)
+    log.limit(0).write.mode("ignore").parquet(landing)
     views = (job.source(landing, glob="*.parquet")
              .where(F.col("behavior") == "pv")
              .withColumn("event_time", F.timestamp_seconds("timestamp"))
@@ -165,8 +158,8 @@ def early_window_results(spark: SparkSession, root: str, size: str = "1 hour",
     def start():
         return (counts.writeStream.foreachBatch(publish).outputMode("update")
                 .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
-    for i in range(len(bounds) + 1):
-        log.where(wave == i).write.mode("append").parquet(landing)
+    for i, part in enumerate(time_waves(log, "timestamp", waves)):
+        land_once(part, f"{landing}/{i}")
         job.run(start)
     from pyspark.sql import Window
     published = spark.read.parquet(job.output).drop("b")

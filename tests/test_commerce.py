@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 from shopflow.plans import commerce
 
@@ -94,6 +95,21 @@ def test_stratified_sample_quota(spark, tables):
     assert sorted(r["session_id"] for r in a) == sorted(r["session_id"] for r in b)
 
 
+def test_every_day_of_the_sample_gives_its_number(spark, tables):
+    import random
+    rng, sizes = random.Random(1), [1, 2, 5, 40, 90]
+    rows = [action(1, f"s{d}-{i}", 1, f"2026-03-0{d + 1} {rng.randrange(24):02d}:00:00") for d, n in enumerate(sizes) for i in range(n)]
+    root = tables(visit_actions=rows + rows[:20], user_profiles=PROFILES)
+    sample = commerce.stratified_session_sample(spark, root, total=24).collect()  # four a day
+    found = Counter(r.start_day.day - 1 for r in sample)
+    assert [found[d] for d in range(5)] == [1, 2, 4, 4, 4]
+    per_hour, chosen = Counter((r[4][:13]) for r in rows), Counter(r.start_time.strftime("%Y-%m-%d %H") for r in sample)
+    for hour, n in per_hour.items():
+        day = int(hour[8:10]) - 1
+        assert abs(chosen[hour] - min(4, sizes[day]) * n / sizes[day]) < 1
+    assert len(commerce.stratified_session_sample(spark, root, total=1).collect()) == 5
+
+
 def test_area_top_products_seller_parsing(spark, tables):
     cities = [(1, "Alpha", " East "), (2, "Beta", None), (3, "Gamma", "north")]
     products = [(10, "p10", '{"product_status": 0}'), (11, "p11", '{"product_status": "0"}'),

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shopflow.plans.behavior import hot_items, hot_items_batch, unique_visitors_approx
 from shopflow.plans.learning import class_weights, naive_bayes
-from shopflow.streaming.jobs import early_window_results
+from shopflow.plans.ads import late_tolerant_count
+from shopflow.streaming.jobs import early_window_results, resumable_behavior_count, stream_file_ingest
+
+from tests.reference import rows_of
 
 
 def test_early_results_count_every_view_of_a_split_log(spark, data_dir, tmp_path):
@@ -43,3 +46,20 @@ def test_bayes_priors_are_plain_shares(spark, data_dir):
     assert all(map(math.isclose, found[0].weights, [math.log(3 / 5), math.log(2 / 5)]))
     scored = naive_bayes(spark, f"{data_dir}/sf0.001")
     assert scored.where("probability > 0 and probability <= 1").count() == scored.count() > 0
+
+
+def test_a_second_start_changes_nothing(spark, data_dir, tmp_path):
+    log = spark.read.parquet(f"{data_dir}/sf0.001/behavior_log.parquet")
+    log.repartition(8).write.parquet(str(tmp_path / "behavior_log.parquet"))
+    for job in (resumable_behavior_count, stream_file_ingest, early_window_results):
+        first, second = (rows_of(job(spark, str(tmp_path), job_dir=str(tmp_path / job.__name__))) for _ in range(2))
+        assert first == second and first[1]
+    assert rows_of(log) == rows_of(spark.read.parquet(str(tmp_path / "stream_file_ingest/output")))
+
+
+def test_late_tolerant_count_holds_every_click_of_a_split_table(spark, data_dir, tmp_path):
+    clicks = spark.read.parquet(f"{data_dir}/sf0.001/ad_clicks.parquet")
+    clicks.repartition(8).write.parquet(str(tmp_path / "ad_clicks.parquet"))
+    for _ in range(2):
+        found = late_tolerant_count(spark, str(tmp_path), job_dir=str(tmp_path / "job"))
+        assert found.agg(F.sum("click_count")).first()[0] == clicks.count()
