@@ -30,6 +30,8 @@ BAND_WIDTH = 1.4
 CROWD = 100.0
 #: Words of 64 bits in the parity sketch of every set, and in the wider one that large sets have besides.
 SKETCH, WIDE = 8, 128
+#: Others that a set meets under one entry in a round, and the share of sets (one in so many) that makes another round worthwhile.
+PARTNERS, FEW = 4, 50
 _SALTS = (0, 0x2545F4914F6CDD1D, -0x61C8864680B583EB)
 
 
@@ -159,12 +161,21 @@ def _tokens(width: int):
     return run
 
 
+def _odd_bits() -> Column:
+    """In how many places the sketches of sides ``a`` and ``b`` differ."""
+    return sum((F.bit_count(F.col(f"a.odd{i}").bitwiseXOR(F.col(f"b.odd{i}"))) for i in range(SKETCH)), F.lit(0))
+
+
+def _apart(percent: int) -> Column:
+    """Sides ``a`` and ``b`` meet under an entry and may link."""
+    return (F.col("a.entry") == F.col("b.entry")) & _may_link(percent)
+
+
 def _may_link(percent: int) -> Column:
     """What sizes and sketches of sides ``a`` and ``b`` must satisfy; true for every linked pair."""
-    bits = sum((F.bit_count(F.col(f"a.odd{i}").bitwiseXOR(F.col(f"b.odd{i}"))) for i in range(SKETCH)), F.lit(0))
     sizes = F.col("a.size") + F.col("b.size")
     return ((100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-            & ((100 + percent) * bits <= (100 - percent) * sizes))
+            & ((100 + percent) * _odd_bits() <= (100 - percent) * sizes))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, info: DataFrame, width: int, percent: int) -> DataFrame:
@@ -202,11 +213,28 @@ def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _open_entries(entries: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The rows of ``entries`` under which several components meet, with leaders: (entry, node, leaders)."""
+    """The rows of ``entries`` under which several components meet, with their number as ``crowd``."""
     placed = entries.join(grouped.select("node", "component"), "node")
     split = placed.groupBy("entry").agg(
-        _leaders(), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return entries.join(split.select("entry", "leaders"), "entry")
+        F.count(F.lit(1)).alias("crowd"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return entries.join(split.select("entry", "crowd"), "entry")
+
+
+def _likest(rest: DataFrame, draw: int, percent: int) -> DataFrame:
+    """Pairs (a, b): each set with the likest, by sketch, of some sets of other components under its entries.
+
+    About ``PARTNERS`` are drawn by hash under each entry, others with each ``draw``.
+    """
+    drawn = rest.where(F.pmod(F.xxhash64("node", F.lit(draw)), F.col("crowd")) < PARTNERS)
+    return rest.alias("a").join(drawn.alias("b"), _apart(percent) & (F.col("a.component") != F.col("b.component"))).groupBy(
+        F.col("a.node").alias("node")).agg(F.min_by("b.node", F.struct(_odd_bits(), "b.node")).alias("other")).select(
+        F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _all_across(rest: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that share an entry and may link."""
+    return rest.alias("a").join(rest.alias("b"), _apart(percent) & (F.col("a.component") < F.col("b.component"))).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -219,11 +247,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     with nothing.  Rows without doc_id link like others and take the id of their group, null
     if no row there has one.  Extra columns are ignored.
 
-    First every set is compared with a few leaders of each index entry, which joins most
-    of a large group of near copies without comparing all its pairs.  A second such round
-    takes only entries under which different groups still meet, and only leaders whose
-    sketch allows a link.  Then the documents that still lie in different groups but share
-    an entry are compared with each other.
+    First every set is compared with a few leaders of each index entry.  Under entries where
+    different groups still meet, each set is then compared with the likest of a few others,
+    again and again while that joins many groups.  So a large group of near copies comes
+    together without comparing all its pairs.  At last, all pairs that still lie in different
+    groups and share an entry are compared.
     """
     # texts are found again by their id, or by a hash where they have none
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.xxhash64("text")).alias("key"))
@@ -249,25 +277,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     links = stored(_linked(near, docs, info, width, percent), "links")
     groups = connected_components(links, "a", "b")
 
-    # each set that still meets other groups is compared with leaders there that it may link with
-    grouped = stored(_grouped(nodes, groups), "grouped")
-    still_open = stored(_open_entries(met.select("entry", "node"), grouped), "open")
-    tries = still_open.select(F.col("node").alias("follower"), F.posexplode("leaders").alias("rule", "leader")).where(
-        "follower <> leader").distinct()
-    stars = tries.join(grouped.alias("a"), F.col("follower") == F.col("a.node")).join(
-        grouped.alias("b"), F.col("leader") == F.col("b.node")).where(
-        (F.col("a.component") != F.col("b.component")) & _may_link(percent)).groupBy("follower", "rule").agg(
-        F.min("leader").alias("leader")).select(
-        F.least("follower", "leader").alias("a"), F.greatest("follower", "leader").alias("b")).distinct()
-    links = stored(links.unionByName(_linked(stars, docs, info, width, percent)), "links")
-    grouped = stored(_grouped(nodes, connected_components(links, "a", "b")), "grouped")
-
-    rest = stored(_open_entries(still_open.select("entry", "node"), grouped).select("entry", "node").join(
-        grouped, "node"), "rest")
-    across = rest.alias("a").join(rest.alias("b"), (F.col("a.entry") == F.col("b.entry"))
-                                  & (F.col("a.component") < F.col("b.component")) & _may_link(percent)).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    groups = connected_components(links.unionByName(_linked(across, docs, info, width, percent)), "a", "b")
+    # a set needs one link to join a group, so as long as that links many, each meets only the likest of a few
+    entries, draw, known, new = met.select("entry", "node"), 0, links.count(), None
+    while True:
+        grouped = stored(_grouped(nodes, groups), "grouped")
+        rest = stored(_open_entries(entries, grouped).join(grouped, "node"), "rest")
+        entries, sets = rest.select("entry", "node"), rest.agg(F.count_distinct("node")).first()[0]
+        last = new is not None and new * FEW <= sets
+        pairs = _all_across(rest, percent) if last else _likest(rest, draw, percent)
+        links = stored(links.unionByName(_linked(pairs, docs, info, width, percent)), "links")
+        groups = connected_components(links, "a", "b")
+        if last:
+            break
+        new, known, draw = links.count() - known, links.count(), draw + 1
 
     named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
