@@ -4,15 +4,21 @@ Card numbers, addresses of machines and people, phone numbers, dates and credent
 found by pattern, validated where their format allows it, and replaced by another value of
 the same format: a keyed permutation (a Feistel network) of all values of that format.  A
 value has the same pseudonym wherever it occurs, so documents stay linked through it, and
-two values never share one.  Everything here is a column expression.
+two values never share one.  Separators and capitals stay where they are and change nothing
+else, so all notations of a number or mail address have one pseudonym.  Everything here is a
+column expression.
 """
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: The domain is one class of characters: a repeated group would need stack for each part of a long one.
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 KEY_ID = r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b"
 #: A credential follows its name; only the credential is replaced.
 NAMED = r"""\b(?i:password|passwd|secret|token|api_?key)\s{0,2}[=:]\s{0,2}["']?"""
@@ -80,6 +86,22 @@ def _luhn_sum(number: Column) -> Column:
     return F.aggregate(worth, F.lit(0), lambda a, b: a + b)
 
 
+def _in_notation(digits: Column, value: Column) -> Column:
+    """``digits`` in place of those of ``value``, which has as many."""
+    between = F.split(value, "[0-9]", -1)
+    return F.array_join(F.zip_with(between, F.concat(F.split(digits, ""), F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def mail_pseudonym(name: Column, key: str) -> Column:
+    """Another name of the same form; capitals stay in their places, whatever the letter."""
+    small = F.split(permuted(F.lower(name), key), "")
+    return F.array_join(F.zip_with(small, F.split(name, ""), lambda new, old: F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new)), "")
+
+
 def card_pseudonym(number: Column, key: str) -> Column:
     """Another valid number with the same first digit; a number that fails its check digit stays."""
     changed = F.concat(F.substring(number, 1, 1), permuted(
@@ -111,22 +133,30 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value, by its format."""
     domain = r"@?(?:[A-Za-z0-9-]+\.)?[A-Za-z]{2,}$"
     return (F.when(F.contains(value, F.lit("@")) & ~value.rlike(f"^{NAMED}"), _let(F.regexp_extract(value, domain, 0), lambda end: F.concat(
-                permuted(F.substring(value, F.lit(1), F.length(value) - F.length(end)), key), end)))
+                mail_pseudonym(F.substring(value, F.lit(1), F.length(value) - F.length(end)), key), end)))
             .when(value.rlike(f"^(?:{ADDRESS})$"), address_pseudonym(value, key))
             .when(value.rlike(f"^(?:{DATE})$"), date_pseudonym(value, key))
-            .when(value.rlike(f"^(?:{CARD})$") & ~value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), card_pseudonym(value, key))
+            .when(value.rlike(f"^(?:{CARD})$") & ~value.rlike(f"^(?:{PHONE}|{SOCIAL})$"),
+                  _in_notation(card_pseudonym(_digits(value), key), value))
             .when(value.rlike(f"^(?:{PHONE}|{SOCIAL})$"), _let(F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0), lambda code: F.concat(
-                code, permuted(F.substring(value, F.length(code) + 1, F.length(value)), key, PHONE_CLASSES))))
+                code, _let(F.substring(value, F.length(code) + 1, F.length(value)),
+                           lambda own: _in_notation(permuted(_digits(own), key, PHONE_CLASSES), own)))))
             .when(value.rlike("^(?:AKIA|ASIA)[A-Z0-9]{16}$"), F.concat(F.substring(value, 1, 4), permuted(F.substring(value, 5, 16), key)))
             .otherwise(_let(F.regexp_extract(value, f"^{NAMED}", 0), lambda name: F.concat(
                 name, permuted(F.substring(value, F.length(name) + 1, F.length(value)), key)))))
 
 
+def own_key() -> str:
+    """The key in ``PSEUDONYM_KEY``, or else a new one, which nobody can use to undo the pseudonyms later."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
 def with_pseudonyms(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with every personal value in ``text`` replaced by its pseudonym.
 
     Row count, all other columns and everything around the values stay as they are; null and
-    empty texts stay too.  Whoever holds ``key`` can tell which pseudonym a value gets.
+    empty texts stay too, as do repeated rows.  Whoever holds ``key`` can tell which pseudonym
+    a value gets, so keep it secret.
     """
     column = F.col(f"`{text}`")
     found = F.regexp_extract_all(column, F.lit(PERSONAL), F.lit(0))
@@ -136,5 +166,5 @@ def with_pseudonyms(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
 
 def private_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents with personal data replaced by pseudonyms."""
-    return with_pseudonyms(spark.read.parquet(f"{root}/documents.parquet"), "shopflow")
+    """All documents with personal data replaced by pseudonyms, under :func:`own_key`."""
+    return with_pseudonyms(spark.read.parquet(f"{root}/documents.parquet"), own_key())

@@ -38,6 +38,26 @@ def test_pseudonyms_are_one_to_one_and_valid(spark):
     assert cards.select(pseudonym(F.col("v"), "k").alias("p")).where(_luhn_sum(F.col("p")) % 10 != 0).count() == 0
 
 
+def test_every_notation_has_one_pseudonym(spark):
+    same = [["4111111111111111", "4111-1111-1111-1111", "4111 1111 1111 1111"],
+            ["(212) 555-0147", "212-555-0147", "212.555.0147", "+1 212 555-0147"],
+            ["Jane.Doe7@mail.example.com", "jane.doe7@mail.example.com", "JANE.doe7@mail.example.com"]]
+    docs = spark.createDataFrame([(i, f"call {v} now") for i, group in enumerate(same) for v in group], "id int, text string")
+    found = {}
+    for row in with_pseudonyms(docs, "key").collect():
+        value = row.text.removeprefix("call ").removesuffix(" now").removeprefix("+1 ")
+        found.setdefault(row.id, set()).add("".join(c for c in value if c.isalnum()).lower())
+    assert all(len(forms) == 1 for forms in found.values())
+    assert not {"4111111111111111", "2125550147", "janedoe7mailexamplecom"} & set.union(*found.values())
+
+
+def test_very_long_address_and_empty_table(spark):
+    docs = spark.createDataFrame([("see x@" + "ab." * 100_000 + "com, ok",)] * 2 + [("1-" * 50_000,)], "text string")
+    found = [r.text for r in with_pseudonyms(docs, "key").collect()]
+    assert found[0] == found[1] and len(found[0]) == len("see x@, ok") + 300_003
+    assert with_pseudonyms(docs.limit(0), "key").collect() == []
+
+
 def made_up_prose(chance, n):
     return " ".join(chance.choice("river stone light garden seldom moves toward the and of a quiet window".split()) for _ in range(n)) + "."
 
