@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.llm.packing import pack_documents
-from shopflow.llm.pseudonyms import with_pseudonyms
+from shopflow.llm.pseudonyms import own_key, with_pseudonyms
 from shopflow.llm.quality import of_good_quality
 from shopflow.llm.setjoin import similar_documents
 from shopflow.llm.stored import stored
@@ -41,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by pseudonyms, under the key in ``PSEUDONYM_KEY`` if it is set."""
-    return with_pseudonyms(docs, os.environ.get("PSEUDONYM_KEY", "shopflow"))
+    """Replace personal data by pseudonyms, under the key in ``PSEUDONYM_KEY`` or else a new one."""
+    return with_pseudonyms(docs, own_key())
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
