@@ -441,13 +441,12 @@ def score_saved_model(spark: SparkSession, root: str, path: str | None = None) -
     model = naive_bayes_fit(v)
     path = path or work_dir(spark, "naive-bayes-bundle")
     model.write().overwrite().save(path)
+    before = model.transform(v).select("vec_id", F.col("prediction").cast("int").alias("prediction"))
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
-    before = model.transform(v).select("vec_id", F.col("prediction").cast("int").alias(
-        "prediction"))
-    v2 = vectors(fresh, root)
-    after = reloaded.transform(v2).select("vec_id", F.col("prediction").cast("int").alias(
-        "reloaded_prediction"))
+    # a reader bound to the new session loads the model there, whichever session is active
+    reloaded = PipelineModel.read().session(fresh).load(path)
+    after = reloaded.transform(vectors(fresh, root)).select(
+        "vec_id", F.col("prediction").cast("int").alias("reloaded_prediction"))
     return before.join(after, "vec_id")
 
 

@@ -17,7 +17,7 @@ from shopflow.operators.ranking import global_ordinal
 from shopflow.operators.sampling import sample_exact as sample_rows
 from shopflow.session import use_utc, work_dir
 from shopflow.sources.tables import read_table
-from shopflow.streaming.replay import Replay
+from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay, idempotent_batch_writer
 
 LIMIT_S = 900
 BAND_S = 5
@@ -55,7 +55,6 @@ def order_timeouts(spark: SparkSession, root: str, limit_s: int = LIMIT_S, delay
     in separate output folders (``status=paid`` / ``status=timeout``).
     """
     from shopflow.streaming.ordered import in_event_order, order_timeout_machine
-    from shopflow.streaming.replay import END_OF_INPUT_SECONDS
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "order-timeouts"), "order_events")
     events = (job.source(root).withColumn("t", F.timestamp_seconds("event_time"))
@@ -181,16 +180,58 @@ def reconcile(orders: DataFrame, receipts: DataFrame, band_s: int = BAND_S) -> D
         F.timestamp_seconds("r.receipt_t").alias("receipt_time"), "r.pay_channel")
 
 
-def reconcile_payments(spark: SparkSession, root: str, band_s: int = BAND_S,
-                       out: str | None = None) -> DataFrame:
-    """The reconciliation job; unmatched payments and receipts go to their own outputs."""
+def settled(met: DataFrame) -> DataFrame:
+    """What the outer join of payments and receipts says about each transaction id.
+
+    Only the earliest payment of an id counts.  A receipt that met another one is unmatched.
+    """
+    pay = F.struct("pay_time", "order_id")
+    first = met.where("pay_time IS NOT NULL").groupBy("tx_id").agg(F.min(pay).alias("first"))
+    seen = met.join(first, "tx_id", "left").withColumn("counts", F.coalesce(pay == F.col("first"), F.lit(False)))
+    pays = seen.where("counts").select("tx_id", F.when(F.col("receipt_time").isNull(), "unmatched_pay").otherwise("matched").alias(
+        "status"), "order_id", "pay_time", "receipt_time", "pay_channel")
+    alone = seen.where("receipt_time IS NOT NULL").groupBy("tx_id", "receipt_time", "pay_channel").agg(
+        F.max("counts").alias("counts")).where("NOT counts")
+    return pays.unionByName(alone.select("tx_id", F.lit("unmatched_receipt").alias("status"), "receipt_time", "pay_channel"),
+                            allowMissingColumns=True)
+
+
+def reconcile_payments(spark: SparkSession, root: str, band_s: int = BAND_S, delay: str = "3 days", last: bool = True,
+                       job_dir: str | None = None) -> DataFrame:
+    """Whole reconciliation job: every transaction id matched, or unmatched on either side.
+
+    Payments and receipts are read as streams and meet in a full outer join.  A side without
+    partner comes out only once the watermark has passed its last chance, ``band_s`` after it.
+    Unmatched payments and receipts go to outputs of their own.  With ``last=False`` rows that may
+    still find a partner are kept waiting for the next start with the same ``job_dir``.
+    """
     use_utc(spark)
-    out = out or work_dir(spark, "reconcile-payments")
-    result = reconcile(read_table(spark, root, "order_events"), read_table(spark, root, "receipts"),
-                       band_s)
-    result.write.mode("overwrite").partitionBy("status").parquet(out)
-    return spark.read.parquet(out).select("tx_id", "status", "order_id", "pay_time",
-                                          "receipt_time", "pay_channel")
+    job = Replay(spark, job_dir or work_dir(spark, "reconcile-payments"), "order_events")
+    provider = Replay(spark, f"{job.job_dir}/receipts", "receipts")
+    pays = valid_payments(job.source(root)).select(
+        "tx_id", "order_id", F.timestamp_seconds("event_time").alias("pay_time")).withWatermark("pay_time", delay).dropDuplicates()
+    receipts = provider.source(root).select(F.col("tx_id").alias("receipt_id"), "pay_channel", F.timestamp_seconds(
+        "event_time").alias("receipt_time")).withWatermark("receipt_time", delay)
+    band = f"INTERVAL {band_s} SECONDS"
+    met = pays.join(receipts, F.expr(f"tx_id = receipt_id AND receipt_time BETWEEN pay_time - {band} AND pay_time + {band}"), "full").select(
+        F.coalesce("tx_id", "receipt_id").alias("tx_id"), "order_id", "pay_time", "receipt_time", "pay_channel")
+    publish = idempotent_batch_writer(job.output)
+    end = {"tx_id": "end-of-input", "event_time": END_OF_INPUT_SECONDS}
+
+    def start():
+        return (met.writeStream.foreachBatch(publish).outputMode("append")
+                .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
+    job.run(start)
+    if last:
+        # both ends in one start: a stream without rows since the start holds the watermark back
+        job.mark({**end, "order_id": -1, "event_type": "pay"})
+        provider.mark({**end, "pay_channel": "card"})
+        job.run(start)
+    found = spark.read.schema("tx_id string, order_id bigint, pay_time timestamp, receipt_time timestamp, pay_channel string").parquet(
+        job.output).where("tx_id <> 'end-of-input'")
+    result = settled(found.drop("batch_id"))
+    result.write.mode("overwrite").partitionBy("status").parquet(f"{job.job_dir}/settled")
+    return spark.read.schema(result.schema).parquet(f"{job.job_dir}/settled").select(result.columns)
 
 
 def order_receipt_full_join(spark: SparkSession, root: str) -> DataFrame:

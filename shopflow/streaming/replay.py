@@ -64,11 +64,14 @@ class Replay:
         query.awaitTermination()
         markers = [row for row in marker_rows if row is not None]
         if markers:
-            self.spark.createDataFrame(markers, SCHEMAS[self.table]).write.mode(
-                "append").parquet(self.marker_dir)
+            self.mark(*markers)
             query = start()
             query.awaitTermination()
 
+    def mark(self, *rows: dict) -> None:
+        """Land end-of-input rows for the next start."""
+        self.spark.createDataFrame(list(rows), SCHEMAS[self.table]).write.mode("append").parquet(self.marker_dir)
+
 
 def idempotent_batch_writer(path: str, fmt: str = "parquet"):
     """foreachBatch sink writing each micro-batch to its own ``batch_id=`` folder.

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.plans import orders
 from shopflow.sources.tables import read_table
 from shopflow.streaming import monitors
 
@@ -41,3 +42,22 @@ def test_conversion_keeps_both_ends_of_the_day_and_expired_clicks_aside(spark, t
     assert found.count() == 4
     expired = spark.read.parquet(str(tmp_path / "job/output-aside"))
     assert {r.user_id for r in expired.collect()} == {"late", "before"}
+
+
+def test_reconciliation_waits_for_partners_that_come_after_a_stop(spark, data_dir, tmp_path):
+    source, root, folder = f"{data_dir}/sf0.001", str(tmp_path / "tables"), str(tmp_path / "job")
+    for i, last in enumerate((False, True)):
+        for table in ("order_events", "receipts"):
+            rows = read_table(spark, source, table)
+            rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == i).repartition(3).write.mode("append").parquet(f"{root}/{table}.parquet")
+        found = rows_of(orders.reconcile_payments(spark, root, delay="40 days", last=last, job_dir=folder))
+    assert found == rows_by_sql(root, orders.RECONCILE_PAYMENTS_SQL)
+    assert {r[1] for r in found[1]} == {"matched", "unmatched_pay", "unmatched_receipt"}
+
+
+def test_only_the_earliest_payment_of_an_id_counts(spark, tables, tmp_path):
+    rows = [(1, "pay", "a", 100), (2, "pay", "a", 90), (2, "pay", "a", 90), (3, "pay", "b", 50), (4, "pay", "", 50), (5, "create", "c", 50)]
+    root = tables(order_events=rows, receipts=[("a", "card", 103), ("b", "card", 55), ("c", "card", 50)])
+    found = orders.reconcile_payments(spark, root, job_dir=str(tmp_path / "job"))
+    assert sorted((r.tx_id, r.status, r.order_id) for r in found.collect()) == sorted(
+        [("a", "unmatched_pay", 2), ("a", "unmatched_receipt", None), ("b", "matched", 3), ("c", "unmatched_receipt", None)], key=str)
