@@ -16,7 +16,7 @@ from shopflow.operators.ranking import top_n_per_group
 from shopflow.operators.timewindows import sliding_count, tumbling
 from shopflow.session import use_utc, work_dir
 from shopflow.sources.tables import read_table
-from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay
+from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay, published
 
 LIVE_DELAY = "1 day"
 
@@ -43,25 +43,24 @@ def hot_items_batch(spark: SparkSession, root: str, size: str = "1 hour",
 
 
 def hot_items(spark: SparkSession, root: str, size: str = "1 hour", slide: str = "5 minutes",
-              n: int = 3, delay: str = LIVE_DELAY, job_dir: str | None = None) -> DataFrame:
+              n: int = 3, delay: str = LIVE_DELAY, last: bool = True, job_dir: str | None = None) -> DataFrame:
     """Whole streaming job: the hot-items ranking from the behaviour log read as a stream.
 
-    The stream counts views per item and five-minute pane behind an
-    event-time watermark of ``delay`` (long enough for the log's late rows);
-    each window whose end the watermark has passed is counted once from the
-    closed panes, ranked, and appended to the output table.  Progress is
-    checkpointed, so a restart neither loses nor recounts rows.
+    Views are counted per item and pane of ``slide``, and closed panes are added up per window,
+    in one query whose watermark lies ``delay`` back (long enough for the log's late rows).  All
+    counts of a window close together; they are ranked and appended to the output table.
+    Progress is checkpointed, so a restart neither loses nor recounts rows.
     """
-    from shopflow.streaming.panes import SlidingWindowStream
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "hot-items"), "behavior_log")
-    stream = views(job.source(root)).withWatermark("event_time", delay)
-    windows = SlidingWindowStream(job, stream, "event_time", size, slide, ["item_id"],
-                                  {"view_count": (F.count(F.lit(1)), "sum")},
-                                  lambda w: rank_hot_items(w, n))
-    out = windows.run({"user_id": 0, "item_id": 0, "category_id": None, "behavior": "pv",
-                       "timestamp": END_OF_INPUT_SECONDS})
-    return out.select("window_end", "rank", "item_id", "view_count")
+    panes = views(job.source(root)).withWatermark("event_time", delay).groupBy(
+        F.window("event_time", slide).alias("pane"), "item_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("w"), "item_id").agg(
+        F.sum("n").alias("view_count")).select(F.col("w.end").alias("window_end"), "item_id", "view_count")
+    return published(job, counts, "window_end timestamp, rank int, item_id bigint, view_count bigint",
+                     [{"user_id": 0, "item_id": 0, "category_id": None, "behavior": "pv",
+                       "timestamp": END_OF_INPUT_SECONDS}] if last else [],
+                     finish=lambda rows: rank_hot_items(rows, n))
 
 
 def page_views_hourly(spark: SparkSession, root: str) -> DataFrame:

@@ -38,34 +38,50 @@ def fail_pairs(logins: DataFrame, within_s: int = 2) -> DataFrame:
                        F.col("next_ip").alias("fail_ip"))
 
 
-def login_fail_pairs(spark: SparkSession, root: str, within_s: int = 2, delay: str = "1 day",
+def quick_failures(events: DataFrame, within_s: int) -> DataFrame:
+    """Pairs of failures in a row less than ``within_s`` apart, from a stream with the watermark on ``t``.
+
+    Each user's events are put in order per minute.  Two minutes that follow each other then meet
+    in one window, so that the last event of one is compared with the first of the next.
+    """
+    pane_s = max(60, within_s)
+    minutes = events.groupBy(F.window("t", f"{pane_s} seconds").alias("pane"), "user_id").agg(
+        F.sort_array(F.collect_list(F.struct("event_time", "event_type", "ip"))).alias("e"))
+    size = F.size("e")
+    inside = F.zip_with(F.slice("e", 1, size - 1), F.slice("e", 2, size), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+    def quick(pair):
+        return ((pair["a"]["event_type"] == "fail") & (pair["b"]["event_type"] == "fail")
+                & (pair["b"]["event_time"] - pair["a"]["event_time"] < within_s))
+
+    # kept as a number, as the end of a minute is the event time from here on
+    ends = minutes.select("user_id", F.window_time("pane").alias("time"), F.unix_seconds("pane.start").alias("at"),
+                          F.filter(inside, quick).alias("pairs"), F.get("e", F.lit(0)).alias("first"),
+                          F.element_at("e", -1).alias("last"))
+    earlier = F.col("at") == F.unix_seconds("w.start")
+    met = ends.select(F.window("time", f"{2 * pane_s} seconds", f"{pane_s} seconds").alias("w"), "*").groupBy("w", "user_id").agg(
+        F.max(F.when(earlier, F.col("pairs"))).alias("pairs"), F.max(F.when(earlier, F.col("last"))).alias("a"),
+        F.max(F.when(~earlier, F.col("first"))).alias("b"))
+    across = F.filter(F.array(F.struct("a", "b")), quick)
+    return met.where("a IS NOT NULL").select("user_id", F.explode(F.concat("pairs", across)).alias("p")).select(
+        "user_id", F.timestamp_seconds("p.a.event_time").alias("first_fail_time"),
+        F.timestamp_seconds("p.b.event_time").alias("last_fail_time"), F.col("p.b.ip").alias("fail_ip"))
+
+
+def login_fail_pairs(spark: SparkSession, root: str, within_s: int = 2, delay: str = "1 day", last: bool = True,
                      job_dir: str | None = None) -> DataFrame:
     """Whole detection job: warnings for two failed logins in a row less than two seconds apart.
 
-    Events are read as a stream in arrival order; each user's events are held
-    in state until the watermark passes them and then examined in event-time
-    order (time, then outcome, then address), so disorder within the
-    watermark delay does not change the result.  Warnings are appended to the
-    output table.
+    Events are read as a stream in arrival order and held until the watermark, ``delay`` back,
+    has passed them, so that pairs follow event time (then outcome, then address).
     """
-    from shopflow.streaming.ordered import fail_pair_machine, in_event_order
-    from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay
+    from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay, published
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "login-fail-pairs"), "login_events")
-    events = (job.source(root).withColumn("t", F.timestamp_seconds("event_time"))
-              .withWatermark("t", delay))
-    warnings = in_event_order(events, "user_id", ["event_time", "event_type", "ip"], "event_time",
-                              ["event_time", "event_type", "ip"], fail_pair_machine(within_s), {},
-                              "user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
-                              "fail_ip string")
-
-    def start():
-        return (warnings.writeStream.format("parquet").option("path", job.output)
-                .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
-    job.run(start, {"user_id": -1, "ip": "", "event_type": "success",
-                    "event_time": END_OF_INPUT_SECONDS})
-    return spark.read.schema("user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
-                             "fail_ip string").parquet(job.output)
+    events = job.source(root).withColumn("t", F.timestamp_seconds("event_time")).withWatermark("t", delay)
+    return published(job, quick_failures(events, within_s),
+                     "user_id bigint, first_fail_time timestamp, last_fail_time timestamp, fail_ip string",
+                     [{"user_id": -1, "ip": "", "event_type": "success", "event_time": END_OF_INPUT_SECONDS}] if last else [])
 
 
 def login_fail_pairs_batch(spark: SparkSession, root: str, within_s: int = 2,

@@ -17,7 +17,7 @@ from shopflow.operators.ranking import global_ordinal
 from shopflow.operators.sampling import sample_exact as sample_rows
 from shopflow.session import use_utc, work_dir
 from shopflow.sources.tables import read_table
-from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay, idempotent_batch_writer
+from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay, idempotent_batch_writer, published
 
 LIMIT_S = 900
 BAND_S = 5
@@ -44,34 +44,34 @@ def timeouts(orders: DataFrame, limit_s: int = LIMIT_S) -> DataFrame:
                          F.when(paid, F.timestamp_seconds("p")).alias("pay_time"))
 
 
-def order_timeouts(spark: SparkSession, root: str, limit_s: int = LIMIT_S, delay: str = "1 day",
+def order_timeouts(spark: SparkSession, root: str, limit_s: int = LIMIT_S, delay: str = "1 day", last: bool = True,
                    job_dir: str | None = None) -> DataFrame:
     """Whole monitoring job: per created order, paid within the limit or timed out.
 
-    Order events are read as a stream; each order's events are examined in
-    event-time order once the watermark passes them, a payment inside the
-    limit emits 'paid', and an event-time timer at create + limit emits
-    'timeout' when the watermark passes it.  Paid and timed-out orders land
-    in separate output folders (``status=paid`` / ``status=timeout``).
+    Creates and payments are read as streams and meet in an outer join, which gives a create
+    without payment only once the watermark has passed its limit.  The next step keeps the
+    earliest payment.  Where an order was created several times, the first create counts.  Paid and
+    timed-out orders land in separate output folders (``status=paid`` / ``status=timeout``).
+    With ``last=False`` open orders are kept waiting for the next start with the same ``job_dir``.
     """
-    from shopflow.streaming.ordered import in_event_order, order_timeout_machine
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "order-timeouts"), "order_events")
-    events = (job.source(root).withColumn("t", F.timestamp_seconds("event_time"))
-              .withWatermark("t", delay))
-    schema = "order_id bigint, status string, create_time timestamp, pay_time timestamp"
-    results = in_event_order(events, "order_id", ["event_time", "event_type"], "event_time",
-                             ["event_time", "event_type"], order_timeout_machine(limit_s), {},
-                             schema)
-
-    def start():
-        return (results.writeStream.format("parquet").partitionBy("status")
-                .option("path", job.output).option("checkpointLocation", job.checkpoint)
-                .trigger(availableNow=True).start())
-    job.run(start, {"order_id": -1, "event_type": "pay", "tx_id": None,
-                    "event_time": END_OF_INPUT_SECONDS})
-    return spark.read.schema(schema).parquet(job.output).select(
-        "order_id", "status", "create_time", "pay_time")
+    events = job.source(root).withColumn("t", F.timestamp_seconds("event_time")).withWatermark("t", delay)
+    creates = events.where("event_type = 'create'").select("order_id", F.col("t").alias("create_time"))
+    pays = events.where("event_type = 'pay'").select(F.col("order_id").alias("paid_order"), F.col("t").alias("pay_time"))
+    met = creates.join(pays, F.expr(f"order_id = paid_order AND pay_time >= create_time AND "
+                                    f"pay_time < create_time + INTERVAL {limit_s} SECONDS"), "left")
+    # as a number, the payment time no longer counts as an event time, of which a row may have one
+    firsts = met.select("order_id", "create_time", F.unix_seconds("pay_time").alias("p")).groupBy(
+        "order_id", "create_time").agg(F.min("p").alias("p"))
+    end = {"order_id": -1, "tx_id": None, "event_time": END_OF_INPUT_SECONDS}
+    found = published(job, firsts, "order_id bigint, create_time timestamp, p bigint",
+                      [{**end, "event_type": e} for e in ("create", "pay")] if last else [])
+    result = found.groupBy("order_id").agg(F.min(F.struct("create_time", "p")).alias("o")).select(
+        "order_id", F.when(F.col("o.p").isNull(), "timeout").otherwise("paid").alias("status"), "o.create_time",
+        F.timestamp_seconds("o.p").alias("pay_time"))
+    result.write.mode("overwrite").partitionBy("status").parquet(f"{job.job_dir}/settled")
+    return spark.read.schema(result.schema).parquet(f"{job.job_dir}/settled").select(result.columns)
 
 
 def order_timeouts_batch(spark: SparkSession, root: str, limit_s: int = LIMIT_S,

@@ -9,7 +9,7 @@ with the same ``job_dir`` for what has arrived since.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,35 +18,17 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from shopflow.functions.text import static_asset
 from shopflow.functions.times import parse_time
+from shopflow.operators.addresses import with_city
 from shopflow.operators.ranking import top_n_per_group
 from shopflow.plans.weblog import parse_requests
 from shopflow.session import use_utc, work_dir
-from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay
+from shopflow.sources.tables import read_table
+from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay, published
 
 DAY_MS = 86_400_000
 LATER = "2100-01-01 00:00:00"
 
 
-def _published(job: Replay, results: DataFrame, schema: str, markers: list[dict],
-               finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-               aside: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Run ``results`` over all input that is there, and return everything published so far.
-
-    A micro-batch that is repeated after a failure replaces its own files.  ``finish`` is applied
-    to the rows that close together; ``aside`` picks rows for the side output.
-    """
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        done = finish(batch).persist()
-        done.write.mode("overwrite").parquet(f"{job.output}/batch={batch_id}")
-        if aside:
-            aside(done).write.mode("overwrite").parquet(f"{job.output}-aside/batch={batch_id}")
-        done.unpersist()
-
-    job.run(lambda: results.writeStream.foreachBatch(publish).outputMode("append")
-            .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start(), *markers)
-    return job.spark.read.schema(schema).parquet(job.output).drop("batch")
-
-
 def conversions(events: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
     """Each distinct click with the same device's earliest install at or after it, if one comes in time.
 
@@ -77,7 +59,7 @@ def promotion_conversions(spark: SparkSession, root: str, delay: str = "3 days",
     job = Replay(spark, job_dir or work_dir(spark, "promotion-conversions"), "marketing_events")
     events = job.source(root).withColumn("time", F.timestamp_millis("timestamp")).withWatermark("time", delay)
     end = {"user_id": "end-of-input", "channel": "end-of-input", "timestamp": END_OF_INPUT_SECONDS * 1000}
-    return _published(
+    return published(
         job, conversions(events),
         "user_id string, channel string, click_time timestamp, converted boolean, install_time timestamp",
         [{**end, "behavior": b} for b in ("CLICK", "INSTALL")] if last else [],
@@ -98,7 +80,7 @@ def page_traffic_monitor(spark: SparkSession, root: str, delay: str = "3 days",
     visitors = views.groupBy(F.window("event_time", "1 hour"), "ip").agg(F.count(F.lit(1)).alias("n"))
     hours = visitors.groupBy(F.window(F.window_time("window"), "1 hour").alias("hour")).agg(
         F.sum("n").alias("view_count"), F.count(F.lit(1)).alias("visitor_count"))
-    return _published(
+    return published(
         job, hours.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"),
                           "view_count", "visitor_count"),
         "window_start timestamp, window_end timestamp, view_count bigint, visitor_count bigint",
@@ -142,7 +124,7 @@ def sensor_status_changes(spark: SparkSession, root: str, limit: float = 30.0, d
         F.when(F.col("min_temperature") > limit, "warning").otherwise("healthy").alias("status"),
         "min_temperature").groupBy("sensor").transformWithStateInPandas(StatusChanges(), schema, "Append", "None")
     end = {"event_id": -1, "ts": pd.Timestamp(LATER).to_pydatetime(), "user_id": -1, "event_type": None, "value": 0.0, "props": None}
-    return _published(job, changes, schema, [end] if last else [])
+    return published(job, changes, schema, [end] if last else [])
 
 
 def trending_searches(spark: SparkSession, root: str, n: int = 10, delay: str = "3 days", last: bool = True,
@@ -171,7 +153,7 @@ def trending_searches(spark: SparkSession, root: str, n: int = 10, delay: str =
            "search_keywords": "end-of-input", "click_category_id": -1, "click_product_id": -1, "order_category_ids": None,
            "order_product_ids": None, "pay_category_ids": None, "pay_product_ids": None, "city_id": -1}
     order = [F.col("gain").desc(), F.col("search_count").desc(), F.col("phrase")]
-    return _published(
+    return published(
         job, gains.where("gain > 0"),
         "window_start timestamp, window_end timestamp, rank int, phrase string, search_count bigint, "
         "previous_count bigint, gain bigint", [end] if last else [],
@@ -179,6 +161,44 @@ def trending_searches(spark: SparkSession, root: str, n: int = 10, delay: str =
             "window_start", "window_end", "rank", "phrase", "search_count", "previous_count", "gain"))
 
 
+class NewCities(StatefulProcessor):
+    """Passes on a user's first login from each city, except cities of the user's very first second."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.cities = handle.getMapState("cities", "city string", "login_time timestamp")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timers: object) -> Iterator[pd.DataFrame]:
+        logins = pd.concat(list(rows)).sort_values("login_time").drop_duplicates("city")
+        start = None if self.cities.exists() else logins["login_time"].iloc[0]
+        new = logins[[not self.cities.containsKey((city,)) for city in logins["city"]]]
+        for city, time in zip(new["city"], new["login_time"]):
+            self.cities.updateValue((city,), (time.to_pydatetime(),))
+        yield new[new["login_time"] != start]
+
+    def close(self) -> None:
+        pass
+
+
+def new_city_logins(spark: SparkSession, root: str, delay: str = "3 days", last: bool = True,
+                    job_dir: str | None = None) -> DataFrame:
+    """Warn when a user logs in from a city where that user has never logged in before.
+
+    Logins are reduced to the first one per user, city and hour.  Closed hours reach the state that
+    knows a user's cities in the order of their time, so late logins count where they belong.
+    """
+    use_utc(spark)
+    job = Replay(spark, job_dir or work_dir(spark, "new-city-logins"), "login_events")
+    logins = (job.source(root).where("event_type = 'success'").withColumn("time", F.timestamp_seconds("event_time"))
+              .withWatermark("time", delay))
+    located = with_city(logins, "ip", read_table(spark, root, "address_ranges")).where("city IS NOT NULL")
+    hours = located.groupBy(F.window("time", "1 hour").alias("hour"), "user_id", "city").agg(F.min("time").alias("login_time"))
+    schema = "user_id bigint, city string, login_time timestamp"
+    found = hours.select("user_id", "city", "login_time").groupBy("user_id").transformWithStateInPandas(
+        NewCities(), schema, "Append", "None")
+    end = {"user_id": -1, "ip": "0.0.0.0", "event_type": "success", "event_time": END_OF_INPUT_SECONDS}
+    return published(job, found, schema, [end] if last else [])
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PROMOTION_CONVERSIONS_SQL = """
@@ -218,3 +238,15 @@ k AS (SELECT *, row_number() OVER (PARTITION BY s ORDER BY n - b DESC, n DESC, p
 SELECT make_timestamp(s * 300000000) AS window_start, make_timestamp((s + 12) * 300000000) AS window_end,
        CAST(rank AS INTEGER) AS rank, phrase, n AS search_count, b AS previous_count, n - b AS gain FROM k WHERE rank <= 10
 """
+
+NEW_CITY_LOGINS_SQL = r"""
+WITH l AS (SELECT DISTINCT user_id, event_time AS t, CAST(string_split(ip, '.') AS BIGINT[]) AS a
+           FROM login_events WHERE event_type = 'success' AND regexp_full_match(ip, '[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+')),
+n AS (SELECT user_id, t, a[1] * 16777216 + a[2] * 65536 + a[3] * 256 + a[4] AS n FROM l
+      WHERE greatest(a[1], a[2], a[3], a[4]) <= 255),
+c AS (SELECT user_id, t, arg_max(coalesce(city, ''), range_start) AS city FROM n
+      JOIN address_ranges ON n BETWEEN range_start AND range_end GROUP BY user_id, t, n),
+f AS (SELECT user_id, city, min(t) AS t FROM c WHERE city <> '' GROUP BY user_id, city),
+g AS (SELECT *, min(t) OVER (PARTITION BY user_id) AS first FROM f)
+SELECT user_id, city, make_timestamp(t * 1000000) AS login_time FROM g WHERE t > first
+"""

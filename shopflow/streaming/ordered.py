@@ -80,50 +80,6 @@ def in_event_order(stream: DataFrame, key: str, fields: Sequence[str], time_fiel
         run, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def fail_pair_machine(within_s: int = 2) -> Machine:
-    """Warn on two consecutive failures of a user less than ``within_s`` apart."""
-    def machine(user, rows, carry, wm):
-        out = []
-        last = carry.get("last")
-        for r in rows:
-            if last and last["event_type"] == "fail" and r["event_type"] == "fail" \
-                    and r["event_time"] - last["event_time"] < within_s:
-                out.append((user, pd.Timestamp(last["event_time"], unit="s"),
-                            pd.Timestamp(r["event_time"], unit="s"), r["ip"]))
-            last = r
-        if last is None or (wm >= 0 and wm - last["event_time"] >= within_s):
-            return out, {}, None
-        return out, {"last": last}, last["event_time"] + within_s
-    return machine
-
-
-def order_timeout_machine(limit_s: int = 900) -> Machine:
-    """Per order: 'paid' at the first payment within the limit after the earliest create,
-    'timeout' once the watermark passes create + limit without one."""
-    def machine(order_id, rows, carry, wm):
-        out = []
-        c, done = carry.get("c"), carry.get("done", False)
-        for r in rows:
-            if done:
-                break
-            if r["event_type"] == "create" and c is None:
-                c = r["event_time"]
-            elif (r["event_type"] == "pay" and c is not None
-                  and c <= r["event_time"] < c + limit_s):
-                out.append((order_id, "paid", pd.Timestamp(c, unit="s"),
-                            pd.Timestamp(r["event_time"], unit="s")))
-                done = True
-        if c is not None and not done and wm >= c + limit_s:
-            out.append((order_id, "timeout", pd.Timestamp(c, unit="s"), None))
-            done = True
-        if c is None:
-            return out, {}, None
-        if wm >= c + limit_s:
-            return out, {}, None
-        return out, {"c": c, "done": done}, c + limit_s
-    return machine
-
-
 def click_cap_machine(cap: int = 100) -> Machine:
     """Per (user, ad, day) in click order: the first ``cap`` clicks pass; at the day's end
     a warning carries the time of click ``cap + 1`` and the number of blocked clicks."""

@@ -3,17 +3,17 @@
 The stream keeps one partial aggregate per key and ``slide``-sized tumbling
 pane, in append mode behind the event-time watermark, so its state is one
 row per open pane instead of one per open overlapping window.  Closed panes
-land in a pane store; every window whose end the watermark has passed is
-then computed once from the stored panes (see
-:func:`shopflow.operators.timewindows.windows_from_panes`) and appended to
-the output under ``upto=<watermark>``.  The highest ``upto`` whose write was
-completed is the restart point, so a window is neither emitted twice nor lost
-when a write breaks off.
+land in a pane store.  Spark closes panes in the order of their time, so with
+each batch every window that ends before the newest closed pane is complete:
+it is computed from the stored panes (see
+:func:`shopflow.operators.timewindows.windows_from_panes`) and published while
+the stream runs on, under ``upto=<start of that pane>``.  The highest ``upto``
+whose write was completed is the restart point, so a window is neither
+published twice nor lost when a write breaks off.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,18 +36,8 @@ def _completed(spark, path: str) -> list[int]:
             and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
 
 
-def watermark_seconds(query: StreamingQuery) -> int | None:
-    """The query's current event-time watermark in epoch seconds (None before any)."""
-    progress = query.lastProgress
-    mark = (progress or {}).get("eventTime", {}).get("watermark")
-    if not mark:
-        return None
-    t = dt.datetime.strptime(mark[:19], "%Y-%m-%dT%H:%M:%S").replace(tzinfo=dt.timezone.utc)
-    return int(t.timestamp())
-
-
 class SlidingWindowStream:
-    """A sliding-window aggregate over a watermarked stream, emitted window by window."""
+    """A sliding-window aggregate over a watermarked stream, published as windows close."""
 
     def __init__(self, job: Replay, stream: DataFrame, ts: str, size: str, slide: str,
                  keys: Sequence[str], measures: Mapping[str, tuple[Column, str]],
@@ -62,27 +52,29 @@ class SlidingWindowStream:
         self.panes = panes.select(*self.keys, F.unix_seconds("_pw.start").alias("_p"),
                                   *self.merges)
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.pane_store}/batch_id={batch_id}")
+    def _keep(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the panes that this batch closed, and publish the windows that they complete."""
+        path = f"{self.pane_store}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        newest = self.job.spark.read.schema(self.panes.schema).parquet(path).agg(F.max("_p")).first()[0]
+        if newest is not None:
+            self.publish(newest)
 
     def start(self) -> StreamingQuery:
-        self.query = (self.panes.writeStream.foreachBatch(self._store).outputMode("append")
-                      .option("checkpointLocation", self.job.checkpoint)
-                      .trigger(availableNow=True).start())
-        return self.query
+        return (self.panes.writeStream.foreachBatch(self._keep).outputMode("append")
+                .option("checkpointLocation", self.job.checkpoint)
+                .trigger(availableNow=True).start())
 
-    def emit_closed(self) -> None:
-        """Append every window whose end lies between the last emission and the watermark."""
+    def publish(self, hi: int) -> None:
+        """Append every window that ends after the last published one and not after ``hi``."""
         spark = self.job.spark
-        hi = watermark_seconds(self.query)
         done = _completed(spark, self.job.output)
         lo = max(done) if done else None
-        if hi is None or (lo is not None and hi <= lo) or not _exists(spark, self.pane_store):
+        if lo is not None and hi <= lo:
             return
-        panes = spark.read.parquet(self.pane_store).drop("batch_id")
+        panes = spark.read.schema(self.panes.schema).parquet(self.pane_store).where(F.col("_p") < hi)
         if lo is not None:
             panes = panes.where(F.col("_p") >= lo - self.size_s)
-        panes = panes.where(F.col("_p") < hi)
         windows = windows_from_panes(panes, self.keys, self.size_s, self.slide_s, self.merges,
                                      (lo, hi))
         if self.finish is not None:
@@ -90,24 +82,15 @@ class SlidingWindowStream:
         windows.write.mode("overwrite").parquet(f"{self.job.output}/upto={hi}")
 
     def run(self, marker_row: dict) -> DataFrame:
-        """Process all input, emit closed windows, land the end marker, resume, emit the rest."""
+        """Process all input, land the end marker, which closes the last panes, and publish the last windows."""
         spark = self.job.spark
-
-        def run_once():
-            self.start().awaitTermination()
-            self.emit_closed()
-        run_once()
-        spark.createDataFrame([marker_row], self.job.marker_schema).write.mode("append").parquet(
-            self.job.marker_dir)
-        run_once()
+        self.job.run(self.start, marker_row)
+        newest = spark.read.schema(self.panes.schema).parquet(self.pane_store).agg(F.max("_p")).first()[0]
+        if newest is not None:
+            self.publish(newest + self.size_s)
         if done := _completed(spark, self.job.output):
             return spark.read.parquet(*(f"{self.job.output}/upto={mark}" for mark in done))
         empty = spark.createDataFrame([], self.panes.schema)
         windows = windows_from_panes(empty, self.keys, self.size_s, self.slide_s, self.merges)
         return self.finish(windows) if self.finish is not None else windows
 
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -82,3 +82,24 @@ def idempotent_batch_writer(path: str, fmt: str = "parquet"):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
     return write
+
+
+def published(job: Replay, results: DataFrame, schema: str, markers: list[dict],
+              finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+              aside: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Run ``results`` over all input that is there, and return everything published so far.
+
+    ``results`` is an append-mode query, so each of its rows comes once, when it is final.  A
+    micro-batch that is repeated after a failure replaces its own files.  ``finish`` is applied
+    to the rows that close together; ``aside`` picks rows for the side output.
+    """
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        done = finish(batch).persist()
+        done.write.mode("overwrite").parquet(f"{job.output}/batch={batch_id}")
+        if aside:
+            aside(done).write.mode("overwrite").parquet(f"{job.output}-aside/batch={batch_id}")
+        done.unpersist()
+
+    job.run(lambda: results.writeStream.foreachBatch(publish).outputMode("append")
+            .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start(), *markers)
+    return job.spark.read.schema(schema).parquet(job.output).drop("batch")

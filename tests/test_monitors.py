@@ -61,3 +61,17 @@ def test_only_the_earliest_payment_of_an_id_counts(spark, tables, tmp_path):
     found = orders.reconcile_payments(spark, root, job_dir=str(tmp_path / "job"))
     assert sorted((r.tx_id, r.status, r.order_id) for r in found.collect()) == sorted(
         [("a", "unmatched_pay", 2), ("a", "unmatched_receipt", None), ("b", "matched", 3), ("c", "unmatched_receipt", None)], key=str)
+
+
+def test_new_city_logins_count_late_rows_and_survive_a_restart(spark, tables, tmp_path):
+    # made-up logins, not in the order of their time
+    rows = [(1, "10.0.1.1", "success", 90_000), (1, "10.0.0.1", "success", 100), (1, "10.0.1.2", "success", 8_000),
+            (1, "10.0.2.1", "success", 100), (1, "10.0.3.1", "fail", 9_000), (1, "10.9.9.9", "success", 50),
+            (2, "10.0.1.1", "success", 7_000), (2, "10.0.0.1", "success", 7_001), (2, "10.0.0.300", "success", 1)]
+    first = 10 * 2 ** 24
+    ranges = [(first + 256 * i, first + 256 * i + 255, c) for i, c in enumerate(["Oslo", "Rome", "Lima", "Baku"])]
+    root = tables(login_events=rows + rows[:2], address_ranges=ranges)
+    for _ in range(2):
+        found = monitors.new_city_logins(spark, root, job_dir=str(tmp_path / "job"))
+        got = sorted(tuple(r) for r in found.select("user_id", "city", F.unix_seconds("login_time")).collect())
+        assert got == [(1, "Rome", 8_000), (2, "Oslo", 7_001)]

@@ -110,3 +110,27 @@ def test_sensor_and_burst_streams_equal_batch(spark, data_dir, tmp_path):
     assert (collect_set(logins.login_fail_bursts_stream(spark, root, job_dir=str(tmp_path / "b")),
                         *cols)
             == collect_set(logins.login_fail_bursts(spark, root), *cols))
+
+
+def test_windows_are_published_while_the_stream_runs(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shopflow.sources.tables import SCHEMAS
+    from shopflow.streaming.panes import SlidingWindowStream
+    from shopflow.streaming.replay import Replay
+    root, base = str(tmp_path / "in"), 1_772_323_200
+    for step in (0, 5_000):
+        rows = [(1, i % 3, 1, "pv", base + step + i * 10) for i in range(200)]
+        spark.createDataFrame(rows, SCHEMAS["behavior_log"]).coalesce(1).write.mode("append").parquet(f"{root}/behavior_log.parquet")
+    job = Replay(spark, str(tmp_path / "job"), "behavior_log")
+    clicks = job.source(root).withColumn("t", F.timestamp_seconds("timestamp")).withWatermark("t", "1 minute")
+    windows = SlidingWindowStream(job, clicks, "t", "10 minutes", "1 minute", [], {"n": (F.count(F.lit(1)), "sum")})
+    windows.start().awaitTermination()  # no end marker has landed
+    early = spark.read.parquet(job.output).orderBy("window_start").collect()
+    expected = {}
+    for t in [step + i * 10 for step in (0, 5_000) for i in range(200)]:
+        for w in range(t // 60 - 9, t // 60 + 1):
+            expected[w] = expected.get(w, 0) + 1
+    assert len(early) > 30 and all(r["n"] == expected[(int(r["window_start"].timestamp()) - base) // 60] for r in early)
+    done = windows.run({"user_id": 0, "item_id": 0, "category_id": None, "behavior": "pv", "timestamp": 4102444800})
+    assert sorted(r["n"] for r in done.collect()) == sorted(expected.values())
