@@ -7,6 +7,7 @@ is, and a linear scorer on hashed word shapes learns the combined verdicts.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -44,9 +45,11 @@ def checks(text: str) -> list[bool]:
 
 
 def shape_shares(text: str, known: dict[str, int]) -> dict[int, float]:
-    """Share of each word shape (letters, capitals, digits and marks) in a text, by hash."""
+    """Share of each word shape (letters, capitals, digits and marks) in a text, by hash; none without words."""
     count: Counter[int] = Counter()
     words = text.split()
+    if not words:
+        return {}
     if len(known) > 300_000:
         known.clear()
     for word, times in Counter(words).items():
@@ -55,11 +58,11 @@ def shape_shares(text: str, known: dict[str, int]) -> dict[int, float]:
             form = word
             for pattern, to in _SHAPE:
                 form = pattern.sub(to, form)
-            shape = known[word] = zlib.crc32(form[:12].encode()) % (SHAPES - 1)
+            shape = known[word] = zlib.crc32(form.encode()) % (SHAPES - 1)
         count[shape] += times
     found = {shape: times / len(words) for shape, times in count.items()}
     # the last number stands for words that repeat the one before
-    found[SHAPES - 1] = sum(map(str.__eq__, words, words[1:])) / len(words) if words else 0.0
+    found[SHAPES - 1] = sum(map(str.__eq__, words, words[1:])) / len(words)
     return found
 
 
@@ -127,12 +130,13 @@ def fit_quality(docs: DataFrame, most_rows: int = 8000) -> tuple[np.ndarray, flo
 
 def _scores(texts: pa.Array, model: tuple[np.ndarray, float], known: dict[str, int]) -> np.ndarray:
     weights, bias = model
-    odds = [bias + sum(weights[s] * v for s, v in shape_shares(t.as_py() or "", known).items()) for t in texts]
+    shares = [shape_shares(t.as_py() or "", known) for t in texts]
+    odds = [bias + sum(weights[s] * v for s, v in found.items()) if found else math.inf for found in shares]
     return 1 / (1 + np.exp(np.clip(np.array(odds, float), -40, 40)))
 
 
 def score_quality(docs: DataFrame) -> DataFrame:
-    """(doc_id, score) of every row: 1 for good texts, 0 for poor ones.  Null counts as empty."""
+    """(doc_id, score) of every row: 1 for good texts, 0 for poor ones and for null, empty or blank ones."""
     model = fit_quality(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +148,7 @@ def score_quality(docs: DataFrame) -> DataFrame:
 
 
 def of_good_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose text has words and scores at least ``threshold``, with all their columns."""
     model, at = fit_quality(docs), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
