@@ -61,7 +61,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 8000, most
     """Feature weights and intercept, from at most about ``most_rows`` labelled texts.
 
     ``labels`` has doc_id and toxic (0, 1 or null).  The rows are chosen by a hash of doc_id, so the
-    sample is the same in every run.  At most ``most_terms`` terms, those in the most toxic texts, are voters
+    sample is the same in every run; of rows that repeat a doc_id one is learnt from.  At most ``most_terms`` terms, those in the most toxic texts, are voters
     that correct the labels; the classifier then learns from all terms, and more readily from those that
     toxic texts have more often.  Without positive or negative labels every text scores alike.
     """
@@ -72,12 +72,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 8000, most
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[int, ...]] = {}
         for batch in batches:
-            found = [np.fromiter(text_features(t.as_py(), known, terms), np.uint32).view(np.int32) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["toxic", "found"])
+            found = [np.sort(np.fromiter(text_features(t.as_py(), known, terms), np.uint32)).view(np.int32) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found, pa.list_(pa.int32()))],
+                                             ["doc_id", "toxic", "found"])
 
     # ``chosen`` is bounded by ``most_rows``, so every task can hold it
-    table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").mapInArrow(
-        run, "toxic int, found array<int>").toArrow()
+    table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", "toxic").mapInArrow(
+        run, "doc_id long, toxic int, found array<int>").groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"), F.min("found").alias("found")).toArrow().sort_by("doc_id").select(["toxic", "found"])
     label = table.column(0).to_numpy().astype(float)
     lists = table.column(1).combine_chunks()
     if not len(label) or not 0 < label.sum() < len(label):

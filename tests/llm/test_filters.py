@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopflow.llm.pseudonyms import _luhn_sum, pseudonym, with_pseudonyms
-from shopflow.llm.quality import _scores, fit_quality, of_good_quality, score_quality
+from shopflow.llm.quality import _scores, fit_quality, of_good_quality, score_quality, shape_shares
 from shopflow.llm.toxicity import fit_toxicity, score_toxicity, toxicity_scorer, without_toxic
 
 #: Made-up personal data and credentials.
@@ -89,15 +89,30 @@ def test_toxic_words_that_are_no_voters_count(spark):
     assert score(prose) < 0.7 <= min(score(prose + " grobnik"), score(prose + " zwalk"))
 
 
+def test_toxicity_learns_one_row_of_a_repeated_document(spark):
+    chance = random.Random(8)
+    rows = [(i, made_up_prose(chance, 30) + (" grobnik" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = table.drop("toxic"), table.drop("text")
+    repeated = docs.unionByName(docs.where("doc_id = 4").crossJoin(spark.range(500)).drop("id"))
+    once, again = fit_toxicity(docs, labels), fit_toxicity(repeated, labels)
+    assert once == again
+    assert score_toxicity(docs.limit(0), labels).collect() == []
+
+
 def test_quality_without_labels(spark):
     chance, rows = random.Random(4), []
     for i in range(500):
         text = made_up_prose(chance, 60)
         poor = {0: text.upper().replace(" ", "!! "), 1: text.replace(" ", " | "), 2: "word " * 80, 3: text.replace(" ", "%%% ")}
         rows.append((i, poor.get(i % 20, text), i % 20 > 3))
-    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    blank = [(900, None), (901, ""), (902, " \n ")]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + blank, "doc_id long, text string").withColumn("score", F.lit("own"))
     score = {r.doc_id: r.score for r in score_quality(docs).collect()}
     assert sum((score[i] >= 0.5) == good for i, _, good in rows) >= 490
+    kept = of_good_quality(docs)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i in score if score[i] >= 0.5}
+    assert max(score[i] for i, _ in blank) < 0.01
     assert of_good_quality(docs.limit(0)).collect() == []
 
 
@@ -110,3 +125,9 @@ def test_quality_learns_kinds_too_rare_for_a_plain_sample(spark):
     fresh = [made_up_prose(chance, 60) for _ in range(20)]
     assert (_scores(pa.array([*fresh, copied]), model, {}) >= 0.5).all()
     assert (_scores(pa.array([t.replace(" ", " | ") for t in fresh]), model, {}) < 0.5).all()
+
+
+def test_word_shapes_count_to_their_end():
+    first, second = (shape_shares("ab-ab-ab-ab-ab-ab" + end, {}) for end in (".", "!"))
+    assert set(first) != set(second)
+    assert shape_shares(" ", {}) == {}
