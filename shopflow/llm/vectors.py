@@ -23,6 +23,8 @@ from shopflow.llm.stored import stored
 
 #: Vectors for each pivot, and the most pivots for vectors of one length.
 CELL, MOST_PIVOTS = 20_000, 512
+#: Smaller tables have up to this many pivots, one for each so many vectors.
+FEW_PIVOTS, SMALL_CELL = 8, 250
 #: Vectors in one block of a cell's join.
 BLOCK = 4000
 SLACK = 1e-6
@@ -63,7 +65,7 @@ def _pivots(distinct: DataFrame) -> dict[int, np.ndarray]:
     """For each length of vectors, those with the smallest hashes: a sample that doesn't depend on the order of rows."""
     found = {}
     for length, n, least in distinct.groupBy(F.size("embedding")).agg(F.count("*"), F.min_by("embedding", "node")).collect():
-        wanted = min(MOST_PIVOTS, 1 + n // CELL)
+        wanted = min(MOST_PIVOTS, 1 + max(n // CELL, min(FEW_PIVOTS - 1, n // SMALL_CELL)))
         chosen = [least] if wanted == 1 else [r[0] for r in distinct.where(F.size("embedding") == length).orderBy(
             "node").limit(wanted).select("embedding").collect()]
         found[length] = _matrix(pd.Series(chosen, dtype=object))
