@@ -21,6 +21,8 @@ from shopflow.operators.sequences import with_neighbour
 #: Bits of a fingerprint, kept in two longs.
 BITS = 128
 SPACES = r"[ \t\n\x0B\f\r]+"
+#: Characters of scripts that put no spaces between words; each is a word of its own.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 #: Longest word length that still adds weight.
 HEAVIEST = 16
 
@@ -64,7 +66,7 @@ def fingerprints(texts: DataFrame, text: str = "text") -> DataFrame:
     50 million words a text.
     """
     keys = [c for c in texts.columns if c != text]
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), SPACES).alias("_words")
+    words = F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), UNSPACED, " $1 "), SPACES).alias("_words")
     terms = F.array_distinct(F.zip_with("_words", F.slice("_words", 2, F.size("_words")), _term))
     voted = texts.select(*keys, words).select(*keys, F.explode(terms).alias("_term")).select(
         *keys, F.xxhash64("_term").alias("h0"), F.col("_term").bitwiseAND(F.lit(63)).alias("weight")).withColumn(

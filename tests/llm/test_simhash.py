@@ -2,13 +2,15 @@ import hashlib
 import random
 import re
 
+import regex
 import xxhash
 
 from shopflow.llm.simhash import BITS, HEAVIEST, edit_stability, fingerprints, near_fingerprints
 
 
 def brute(text):
-    words = re.split(r"[ \t\n\x0B\f\r]+", (text or "").lower())
+    text = regex.sub(r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])", r" \1 ", (text or "").lower())
+    words = re.split(r"[ \t\n\x0B\f\r]+", text)
     votes, total = [0] * BITS, 0
     for first, second in set(zip(words, words[1:] + [None])):
         h = xxhash.xxh64_intdigest(first.encode(), 42)
@@ -79,3 +81,12 @@ def test_order_counts_when_no_new_word_comes(spark):
     texts = [" ".join([start, *(chance.choice(words) for _ in range(400))]) for _ in range(2)] + [start]
     found = [r.fingerprint for r in fingerprints(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()]
     assert len(set(found)) == 3
+
+
+def test_texts_without_spaces_stay_alike_after_a_small_edit(spark):
+    chance = random.Random(3)
+    for first, last in ((0x4E00, 0x5800), (0x0E01, 0x0E2E)):  # Han and Thai
+        text, other = ("".join(chr(chance.randint(first, last)) for _ in range(400)) for _ in range(2))
+        rows = spark.createDataFrame([(0, text), (1, text[:-10] + other[:10]), (2, other)], "id int, text string")
+        prints = [int(r.fingerprint, 16) for r in fingerprints(rows).orderBy("id").collect()]
+        assert (prints[0] ^ prints[1]).bit_count() < 0.15 * BITS < 0.3 * BITS < (prints[0] ^ prints[2]).bit_count()
