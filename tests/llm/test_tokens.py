@@ -2,11 +2,13 @@ import random
 import zlib
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopflow.llm.bpe import ChunkEncoder, Encoder, decode_documents, default_tokenizer, encode_documents
 from shopflow.llm.packing import pack_documents, packing_plan
-from shopflow.llm.tokencounts import TokenRollup, count_tokens
+from shopflow.llm.tokencounts import TokenRollup
 
 ODD = ["", " ", "a  ", "a \n b", "x<|endoftext|> y <|endoftext|>", "a  b   c", "it's 'll  'd", "\x1c a \x85 b", "漢字 🎉 é",
        "a" * 3000, " " * 2000]
@@ -75,14 +77,40 @@ def test_plans_come_close_to_the_bound():
         assert sum(times for _, times in plan) <= 1.01 * -(-sum(lengths) // 1024) + 1
 
 
-def test_rollup_takes_deletes_revisions_and_retries(spark, tmp_path):
-    schema = "source string, lang string, text string"
-    old = count_tokens(spark.createDataFrame([("a", "en", "one two"), ("a", "en", "three"), (None, None, None)], schema))
-    gone = count_tokens(spark.createDataFrame([("a", "en", "three")], schema))
+CHANGES = "doc_id long, source string, lang string, text string, removed boolean"
+
+
+def test_rollup_equals_a_fresh_count_after_every_change(spark, tmp_path):
+    chance, tokenizer = random.Random(5), Tokenizer.from_file(default_tokenizer())
+    rollup, current, loose = TokenRollup(spark, str(tmp_path / "totals")), {}, []
+    assert rollup.totals().collect() == []
+    for batch in range(4):
+        rows = []
+        for doc in chance.sample(range(12), 7):
+            copies = [(doc, chance.choice(["a", "b", None]), "en", chance.choice(["one two", "three", "", None, "漢字 🎉"]), False)
+                      for _ in range(chance.choice([1, 1, 3]))]
+            if chance.random() < 0.3:
+                copies = [(doc, None, None, None, True)]
+            rows += copies
+            current[doc] = [(r[1], r[2], f"v{batch // 2}", r[3]) for r in copies if not r[4]]
+        rows.append((None, "a", None, "no id", None))
+        loose.append(("a", None, f"v{batch // 2}", "no id"))
+        for _ in range(2):  # a retried batch counts once
+            rollup.commit(str(batch), spark.createDataFrame(rows, CHANGES), f"v{batch // 2}")
+        want = {}
+        for source, lang, version, text in sum(current.values(), loose):
+            n, tokens = want.get((source, lang, version), (0, 0))
+            want[source, lang, version] = n + 1, tokens + len(tokenizer.encode(text or "", add_special_tokens=False).ids)
+        assert {tuple(r[:3]): tuple(r[3:]) for r in rollup.totals().collect()} == want
+
+
+def test_an_attempt_that_breaks_off_changes_nothing(spark, tmp_path):
     rollup = TokenRollup(spark, str(tmp_path / "totals"))
-    for _ in range(2):  # a retried batch counts once
-        rollup.commit("1", old, "v1")
-        rollup.commit("2", gone, "v1", -1)
-    rollup.commit("3", gone, "v2")
-    assert {tuple(r) for r in rollup.totals().collect()} == {
-        ("a", "en", "v1", 1, 2), ("a", "en", "v2", 1, 1), (None, None, "v1", 1, 0)}
+    rows = spark.createDataFrame([(1, "a", "en", "one two", False)], CHANGES)
+    rollup.commit("1", rows, "v1")
+    broken = rows.withColumn("text", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        rollup.commit("2", broken, "v1")
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v1", 1, 2)]
+    rollup.commit("2", rows.withColumn("text", F.lit("three")), "v1")
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v1", 1, 1)]
