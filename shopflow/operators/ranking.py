@@ -57,3 +57,13 @@ def global_ordinal(df: DataFrame, order: Sequence[Column], col: str = "ordinal",
     return (ranged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .withColumn(col, (local + F.col("_offset") + start).cast("bigint"))
             .drop("_part", "_mid", "_offset"))
+
+
+def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[Column],
+             right_order: Sequence[Column]) -> DataFrame:
+    """Pair the i-th row of each side in the given orders; unequal lengths are an error."""
+    numbered = [global_ordinal(side, order, "_i") for side, order in ((left, left_order), (right, right_order))]
+    counts = [side.count() for side in numbered]
+    if counts[0] != counts[1]:
+        raise ValueError(f"zip_rows needs equal lengths, got {counts[0]} and {counts[1]}")
+    return numbered[0].join(numbered[1], "_i").drop("_i")

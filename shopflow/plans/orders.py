@@ -288,15 +288,20 @@ def newest_per_order(events: DataFrame) -> DataFrame:
                     F.col("_n.tx_id").alias("tx_id"), F.col("_n.event_time").alias("event_time")))
 
 
+def without_lowest_bit(n: int) -> int:
+    return n & (n - 1)
+
+
 def latest_order_state(spark: SparkSession, root: str, rows_per_file: int | None = None,
                        job_dir: str | None = None) -> DataFrame:
     """Keyed snapshot of the newest event per order, merged micro-batch by micro-batch.
 
-    Each micro-batch is reduced to its newest event per order and merged with
-    the previous snapshot version by the same rule, so an older event never
-    overwrites a newer one and re-merging rows changes nothing.  Version
-    ``v=<batch_id>`` is derived only from version ``batch_id - 1`` and the
-    batch, so a batch replayed after a restart rewrites the same version.
+    The snapshot is a few parts of growing size.  A micro-batch is reduced to its
+    newest event per order and merged with the newest parts only, so that over
+    n micro-batches a row is written at most log2(n) times and a reader
+    merges at most log2(n) parts.  An older event never overwrites a newer one.  A
+    part is derived only from its micro-batch and earlier parts, so a
+    micro-batch replayed after a restart writes the same part again.
     """
     from shopflow.sources.files import land_in_chunks
     job = Replay(spark, job_dir or work_dir(spark, "latest-order-state"), "order_events")
@@ -305,20 +310,27 @@ def latest_order_state(spark: SparkSession, root: str, rows_per_file: int | None
     stream = job.source(f"{job.job_dir}/landing", max_files_per_trigger=1, glob="*.parquet")
     snapshots = f"{job.job_dir}/snapshot"
 
+    def parts(last: int, after: int = 0) -> list[str]:
+        """The parts that together cover the micro-batches from ``after`` + 1 to ``last``, counted from 1."""
+        found = []
+        while last > after:
+            found.append(f"{snapshots}/upto={last}")
+            last = without_lowest_bit(last)
+        return found
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         update = newest_per_order(batch)
-        if batch_id > 0:
-            previous = spark.read.parquet(f"{snapshots}/v={batch_id - 1}")
-            update = newest_per_order(previous.unionByName(update))
-        update.write.mode("overwrite").parquet(f"{snapshots}/v={batch_id}")
+        older = parts(batch_id, without_lowest_bit(batch_id + 1))
+        if older:
+            update = newest_per_order(spark.read.schema(update.schema).parquet(*older).unionByName(update))
+        update.write.mode("overwrite").parquet(f"{snapshots}/upto={batch_id + 1}")
 
     def start():
         return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", job.checkpoint)
                 .trigger(availableNow=True).start())
     job.run(start)
-    versions = spark.read.parquet(snapshots).agg(F.max("v")).first()[0]
-    return spark.read.parquet(f"{snapshots}/v={versions}").select(
-        "order_id", "event_type", "tx_id", "event_time")
+    last = spark.read.parquet(snapshots).agg(F.max("upto")).first()[0]
+    return newest_per_order(spark.read.parquet(*parts(last)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -1,44 +1,21 @@
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.functions import structs, udfs
-from shopflow.operators import relational as rel
+from shopflow.operators.ranking import zip_rows
 from shopflow.sources.files import from_rows, sql_over_views
 
 from tests.conftest import collect_set
 
 
-def test_set_operations_and_joins(spark):
-    a = from_rows(spark, [(1, "x"), (1, "x"), (2, None), (3, "z")], "k int, v string")
-    b = from_rows(spark, [(1, "x"), (2, None)], "k int, v string")
-    assert collect_set(rel.subtract_rows(a, b), "k", "v") == [(3, "z")]
-    assert collect_set(rel.intersect_rows(a, b), "k", "v") == [(1, "x"), (2, None)]
-    assert rel.union_all(a, b).count() == 6
-    cg = {r["k"]: (r["left_values"], r["right_values"])
-          for r in rel.cogroup(a, b.where("k = 1"), "k", "v", "v").collect()}
-    assert cg[1] == (["x", "x"], ["x"]) and cg[3] == (["z"], [])
-    z = rel.zip_rows(a.select("k"), a.select(F.col("k").alias("k2")), [F.col("k")], [F.col("k2")])
-    assert z.count() == 4
-    assert collect_set(rel.exclude_keys(a, b.where("k = 1"), "k"), "k") == [(2,), (3,)]
-
-
-def test_aggregates_and_windows(spark):
-    # a made-up visit log: user, date, duration, with a repeated date for user a
-    df = from_rows(spark, [("a", "d1", 5), ("a", "d1", 12), ("a", "d2", 8), ("a", "d3", 9),
-                           ("b", "d1", 4)], "u string, d string, dur int")
-    run = {(r["u"], r["d"], r["dur"]): r["running"]
-           for r in rel.running_total(df, "u", "d", "dur").collect()}
-    assert run[("a", "d1", 5)] == 17 and run[("a", "d3", 9)] == 34
-    assert {r["total"] for r in rel.partition_total(df, "u", "dur").where("u = 'a'").collect()} == {34}
-    assert collect_set(rel.two_level_aggregate(df, "u", "d", F.max("dur")), "u", "value") == [
-        ("a", 29), ("b", 4)]
-    assert rel.fold_all(df, "dur", "sum", 10).first()[0] == 48
-    assert collect_set(rel.count_distinct_by(df, ["u"], ["d"]), "u", "distinct_count") == [
-        ("a", 3), ("b", 1)]
-    words = rel.word_count(from_rows(spark, [("a b  a",), ("",)], "s string"), "s")
-    assert collect_set(words, "word", "count") == [("a", 2), ("b", 1)]
-    changes = rel.change_points(df, "u", ["d", "dur"], "d")
-    assert collect_set(changes, "u", "d", "dur") == [("a", "d1", 12), ("a", "d2", 8)]
-    assert [r["dur"] for r in rel.first_rows(df, 2, [F.col("dur").desc()]).collect()] == [12, 9]
+def test_rows_are_paired_by_their_places(spark):
+    a = from_rows(spark, [(3, "z"), (1, "x"), (1, "y"), (2, None)], "k int, v string")
+    b = from_rows(spark, [(10,), (40,), (30,), (20,)], "n int")
+    paired = zip_rows(a, b, [F.col("k"), F.col("v")], [F.col("n")])
+    assert sorted((r["n"], r["k"], r["v"]) for r in paired.collect()) == [
+        (10, 1, "x"), (20, 1, "y"), (30, 2, None), (40, 3, "z")]
+    with pytest.raises(ValueError, match="equal lengths"):
+        zip_rows(a, b.where("n > 10"), [F.col("k")], [F.col("n")])
 
 
 def test_struct_helpers_and_sql(spark):

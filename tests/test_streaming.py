@@ -40,6 +40,14 @@ def test_latest_order_state_any_batching(spark, tables, tmp_path):
         assert got == [(1, "pay", "b", 20), (2, "create", None, 7), (3, "pay", "z", 9)]
 
 
+def test_order_snapshot_rewrites_few_rows(spark, tables, tmp_path):
+    rows = [(i, "create", "", 1000 + i) for i in range(64)]
+    root, job = tables(order_events=rows), tmp_path / "job"
+    assert orders.latest_order_state(spark, root, rows_per_file=4, job_dir=str(job)).count() == 64
+    written = sum(spark.read.parquet(str(part)).count() for part in (job / "snapshot").glob("upto=*"))
+    assert written <= 64 * 5  # sixteen micro-batches, each row once per doubling
+
+
 def test_payment_join_stream_equals_batch(spark, tables, tmp_path):
     rows = [(1, "pay", "t1", 100), (1, "pay", "t1", 100), (2, "pay", "t2", 200), (3, "pay", "", 5)]
     rec = [("t1", "card", 105), ("t2", "wallet", 194)]
