@@ -56,40 +56,37 @@ def cap_clicks(clicks: DataFrame, cap: int = CAP) -> tuple[DataFrame, DataFrame]
     return passing, warnings
 
 
-def ad_click_cap(spark: SparkSession, root: str, cap: int = CAP, delay: str = "1 day",
+def ad_click_cap(spark: SparkSession, root: str, cap: int = CAP, delay: str = "1 day", last: bool = True,
                  job_dir: str | None = None) -> DataFrame:
     """Click-fraud blacklist as a streaming job: warnings, with passing clicks as a side output.
 
-    Clicks are read as a stream; per (user, ad, UTC day) they are released in
-    click order once the watermark passes them.  The first ``cap`` clicks go
-    to the passing output at once; when the watermark passes the end of the
-    day, a group over the cap gets one warning (time of click ``cap + 1``,
-    number of blocked clicks) and its state is cleared.
+    The stream holds each user's, ad's and UTC day's clicks until the watermark, ``delay`` back,
+    passes the end of the day, and then drops them from its state.  As all clicks of a day close
+    together, :func:`cap_clicks` splits them at once.  A micro-batch that is repeated after a
+    failure replaces its own files.
     """
-    from shopflow.streaming.ordered import click_cap_machine, in_event_order
     from shopflow.streaming.replay import END_OF_INPUT_SECONDS
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "ad-click-cap"), "ad_clicks")
-    clicks = (job.source(root).withColumn("t", F.timestamp_seconds("timestamp"))
-              .withWatermark("t", delay)
-              .withColumn("_group", F.concat_ws(":", F.col("user_id").cast("string"),
-                                                F.col("ad_id").cast("string"),
-                                                F.floor(F.col("timestamp") / 86400).cast("string"))))
-    schema = ("kind string, user_id bigint, ad_id bigint, province string, city string, "
-              "timestamp bigint, warn_time timestamp, blocked_clicks bigint")
-    results = in_event_order(clicks, "_group", ["user_id", "ad_id", "province", "city", "timestamp"],
-                             "timestamp", ["timestamp", "province", "city"],
-                             click_cap_machine(cap), {}, schema)
+    fields = ["user_id", "ad_id", "province", "city", "timestamp"]
+    clicks = job.source(root).withColumn("t", F.timestamp_seconds("timestamp")).withWatermark("t", delay)
+    closed = clicks.groupBy(F.window("t", "1 day"), *fields).agg(F.count(F.lit(1)).alias("n")).select(*fields, "n")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        repeated = batch.select(*fields, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy")).drop("_copy")
+        passing, warnings = cap_clicks(repeated, cap)
+        passing.drop("day").write.mode("overwrite").parquet(f"{job.output}/kind=pass/batch={batch_id}")
+        warnings.write.mode("overwrite").parquet(f"{job.output}/kind=warning/batch={batch_id}")
+        batch.unpersist()
 
     def start():
-        return (results.writeStream.format("parquet").partitionBy("kind")
-                .option("path", job.output).option("checkpointLocation", job.checkpoint)
-                .trigger(availableNow=True).start())
-    job.run(start, {"user_id": -1, "ad_id": -1, "province": "", "city": None,
-                    "timestamp": END_OF_INPUT_SECONDS})
-    warnings = spark.read.schema(schema).parquet(job.output).where(F.col("kind") == "warning")
-    return warnings.select("user_id", "ad_id", F.to_date(F.timestamp_seconds("timestamp")).alias(
-        "day"), "warn_time", "blocked_clicks")
+        return (closed.writeStream.foreachBatch(publish).outputMode("append")
+                .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
+    job.run(start, *[{"user_id": -1, "ad_id": -1, "province": "", "city": None,
+                      "timestamp": END_OF_INPUT_SECONDS}] if last else [])
+    return spark.read.schema("user_id bigint, ad_id bigint, day date, warn_time timestamp, blocked_clicks bigint").parquet(
+        f"{job.output}/kind=warning").drop("batch")
 
 
 def ad_click_cap_batch(spark: SparkSession, root: str, cap: int = CAP, out: str | None = None

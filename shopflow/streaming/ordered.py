@@ -80,33 +80,6 @@ def in_event_order(stream: DataFrame, key: str, fields: Sequence[str], time_fiel
         run, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def click_cap_machine(cap: int = 100) -> Machine:
-    """Per (user, ad, day) in click order: the first ``cap`` clicks pass; at the day's end
-    a warning carries the time of click ``cap + 1`` and the number of blocked clicks."""
-    def machine(group, rows, carry, wm):
-        out = []
-        n, warn = carry.get("n", 0), carry.get("warn")
-        head = carry.get("head")
-        for r in rows:
-            n += 1
-            head = head or {k: r[k] for k in ("user_id", "ad_id", "timestamp")}
-            if n <= cap:
-                out.append(("pass", r["user_id"], r["ad_id"], r["province"], r["city"],
-                            r["timestamp"], None, None))
-            elif n == cap + 1:
-                warn = r["timestamp"]
-        if head is None:
-            return out, {}, None
-        day_end = head["timestamp"] // 86400 * 86400 + 86400
-        if wm >= day_end:
-            if n > cap:
-                out.append(("warning", head["user_id"], head["ad_id"], None, None,
-                            head["timestamp"], pd.Timestamp(warn, unit="s"), n - cap))
-            return out, {}, None
-        return out, {"n": n, "warn": warn, "head": head}, day_end
-    return machine
-
-
 def fail_burst_machine(max_fails: int = 2, within_s: int = 2) -> Machine:
     """A failure opens a timer (deadline + ``within_s``); failures before it join, a success
     discards it; when it closes with ``max_fails`` or more failures, warn."""

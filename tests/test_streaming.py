@@ -105,6 +105,21 @@ def test_click_cap_stream_equals_batch(spark, tables, tmp_path):
     assert stream == batch and len(stream) == 2
 
 
+def test_click_cap_counts_late_clicks_of_a_day_that_is_open(spark, tmp_path):
+    from shopflow.plans import ads
+    from shopflow.sources.tables import SCHEMAS
+    root, base = str(tmp_path / "in"), 1_772_323_200
+
+    def run(rows, last):  # made-up clicks of one user on one ad
+        spark.createDataFrame(rows, SCHEMAS["ad_clicks"]).coalesce(1).write.mode("append").parquet(f"{root}/ad_clicks.parquet")
+        return ads.ad_click_cap(spark, root, delay="1 minute", last=last, job_dir=str(tmp_path / "job")).collect()
+    assert run([(1, 1, "p", None, base + 50_000 + i) for i in range(95)], False) == []
+    late = run([(1, 1, "p", None, base + 100)] * 10, True)
+    assert [(r.user_id, r.warn_time.timestamp() - base, r.blocked_clicks) for r in late] == [(1, 50_090, 5)]
+    passing = spark.read.parquet(f"{tmp_path}/job/output/kind=pass")
+    assert passing.count() == 100 and passing.where(passing.timestamp == base + 100).count() == 10
+
+
 def test_sensor_and_burst_streams_equal_batch(spark, data_dir, tmp_path):
     from shopflow.plans import logins, sensors
     root = f"{data_dir}/sf0.01"
