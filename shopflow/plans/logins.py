@@ -179,30 +179,24 @@ def login_fail_bursts(spark: SparkSession, root: str, max_fails: int = 2, within
 def login_fail_bursts_stream(spark: SparkSession, root: str, max_fails: int = 2,
                              within_s: int = 2, delay: str = "1 day",
                              job_dir: str | None = None) -> DataFrame:
-    """Streaming form of :func:`login_fail_bursts`: the failure timer as per-user state.
+    """Streaming form of :func:`login_fail_bursts`: the failure timer over sessions of each user.
 
-    Each user's events are released in event-time order once the watermark
-    passes them; an event-time timer at the open deadline closes the timer
-    even when the user sends nothing more.
+    A timer spans events less than ``within_s`` apart, so a user's events are held in session windows
+    with that gap.  Once the watermark, ``delay`` back, has passed a session, its events are put in order
+    and folded through the timer, even when the user sends nothing more.
     """
-    from shopflow.streaming.ordered import fail_burst_machine, in_event_order
-    from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay
+    from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay, published
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "login-fail-bursts"), "login_events")
-    events = (job.source(root).withColumn("t", F.timestamp_seconds("event_time"))
-              .withWatermark("t", delay))
-    schema = ("user_id bigint, first_fail_time timestamp, last_fail_time timestamp, "
-              "fail_count bigint")
-    bursts = in_event_order(events, "user_id", ["event_time", "event_type", "ip"], "event_time",
-                            ["event_time", "event_type", "ip"],
-                            fail_burst_machine(max_fails, within_s), {}, schema)
-
-    def start():
-        return (bursts.writeStream.format("parquet").option("path", job.output)
-                .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
-    job.run(start, {"user_id": -1, "ip": "", "event_type": "success",
-                    "event_time": END_OF_INPUT_SECONDS})
-    return spark.read.schema(schema).parquet(job.output)
+    events = job.source(root).withColumn("t", F.timestamp_seconds("event_time")).withWatermark("t", delay)
+    sessions = events.groupBy(F.session_window("t", f"{within_s} seconds"), "user_id").agg(
+        F.sort_array(F.collect_list(F.struct("event_time", "event_type", "ip"))).alias("events"))
+    timed = F.transform("events", lambda e: F.struct(e["event_time"].alias("t"), (e["event_type"] == "fail").alias("fail")))
+    bursts = sessions.where(F.size("events") >= max_fails).select("user_id", F.explode(_burst_fold(timed, max_fails, within_s)).alias("b"))
+    return published(job, bursts.select("user_id", F.timestamp_seconds("b.first").alias("first_fail_time"),
+                                        F.timestamp_seconds("b.last").alias("last_fail_time"), F.col("b.cnt").alias("fail_count")),
+                     "user_id bigint, first_fail_time timestamp, last_fail_time timestamp, fail_count bigint",
+                     [{"user_id": -1, "ip": "", "event_type": "success", "event_time": END_OF_INPUT_SECONDS}])
 
 
 def login_status_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -80,39 +80,6 @@ def in_event_order(stream: DataFrame, key: str, fields: Sequence[str], time_fiel
         run, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def fail_burst_machine(max_fails: int = 2, within_s: int = 2) -> Machine:
-    """A failure opens a timer (deadline + ``within_s``); failures before it join, a success
-    discards it; when it closes with ``max_fails`` or more failures, warn."""
-    def machine(user, rows, carry, wm):
-        out = []
-        timer = carry.get("timer")
-
-        def close(t):
-            if t["cnt"] >= max_fails:
-                out.append((user, pd.Timestamp(t["first"], unit="s"),
-                            pd.Timestamp(t["last"], unit="s"), t["cnt"]))
-        for r in rows:
-            t = r["event_time"]
-            if timer and t >= timer["deadline"]:
-                close(timer)
-                timer = None
-            if r["event_type"] == "fail":
-                if timer:
-                    timer["cnt"] += 1
-                    timer["last"] = t
-                else:
-                    timer = {"deadline": t + within_s, "cnt": 1, "first": t, "last": t}
-            else:
-                timer = None
-        if timer and wm >= timer["deadline"]:
-            close(timer)
-            timer = None
-        if timer is None:
-            return out, {}, None
-        return out, {"timer": timer}, timer["deadline"]
-    return machine
-
-
 def jump_machine(threshold: float = 10.0) -> Machine:
     """Alert when a reading differs from the sensor's previous reading by more than ``threshold``."""
     def machine(sensor, rows, carry, wm):

@@ -135,6 +135,21 @@ def test_sensor_and_burst_streams_equal_batch(spark, data_dir, tmp_path):
             == collect_set(logins.login_fail_bursts(spark, root), *cols))
 
 
+def test_burst_stream_holds_sessions_without_a_python_call_per_user(spark, tables, tmp_path):
+    from shopflow.plans import logins
+    from tests.test_detectors import burst_reference
+    # made-up logins of three users, in no order: gaps just under and at the length of the timer
+    rows = [(u, "a", "success" if (i + u) % 7 == 0 else "fail", 1_000_000 + i + i // 3 + i // 5) for u in range(3) for i in range(60)]
+    root = tables(login_events=rows[::2] + rows[1::2])
+    found = logins.login_fail_bursts_stream(spark, root, job_dir=str(tmp_path / "job")).collect()
+    expected = []
+    for u in range(3):
+        expected += [(u, *b) for b in burst_reference([(r[3], r[2]) for r in sorted(rows, key=lambda r: (r[3], r[2])) if r[0] == u])]
+    assert sorted((r.user_id, r.first_fail_time.timestamp(), r.last_fail_time.timestamp(), r.fail_count) for r in found) == sorted(expected)
+    held = spark.read.format("state-metadata").load(f"{tmp_path}/job/checkpoint").collect()
+    assert held and not any("python" in r.operatorName.lower() or "pandas" in r.operatorName.lower() for r in held), held
+
+
 def test_windows_are_published_while_the_stream_runs(spark, tmp_path):
     from pyspark.sql import functions as F
 
