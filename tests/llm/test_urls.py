@@ -79,3 +79,23 @@ def test_components_equal_a_union_find(spark):
     found = connected_components(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()
     assert {r.node: r.component for r in found} == {x: root(x) for x in parent}
     assert len(found) == len(parent)
+
+
+def test_few_edges_are_not_dealt_over_many_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    edges = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long").coalesce(1)
+    spark.sparkContext.setJobGroup("few edges", "few edges")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = connected_components(edges, "a", "b").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("few edges") for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert {r.component for r in found} == {0} and len(found) == 21
+    assert 0 < tasks < 400
