@@ -16,7 +16,8 @@ from shopflow.operators.ranking import top_n_per_group
 from shopflow.operators.timewindows import sliding_count, tumbling
 from shopflow.session import use_utc, work_dir
 from shopflow.sources.tables import read_table
-from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay, published
+from shopflow.streaming.panes import SlidingWindowStream
+from shopflow.streaming.replay import END_OF_INPUT_SECONDS, Replay
 
 LIVE_DELAY = "1 day"
 
@@ -46,21 +47,18 @@ def hot_items(spark: SparkSession, root: str, size: str = "1 hour", slide: str =
               n: int = 3, delay: str = LIVE_DELAY, last: bool = True, job_dir: str | None = None) -> DataFrame:
     """Whole streaming job: the hot-items ranking from the behaviour log read as a stream.
 
-    Views are counted per item and pane of ``slide``, and closed panes are added up per window,
-    in one query whose watermark lies ``delay`` back (long enough for the log's late rows).  All
-    counts of a window close together; they are ranked and appended to the output table.
+    The stream holds one count per item and pane of ``slide``, behind a watermark that lies
+    ``delay`` back (long enough for the log's late rows).  Windows are added up from closed panes,
+    ranked, and appended to the output table, so no count is held once for each window it is in.
     Progress is checkpointed, so a restart neither loses nor recounts rows.
     """
     use_utc(spark)
     job = Replay(spark, job_dir or work_dir(spark, "hot-items"), "behavior_log")
-    panes = views(job.source(root)).withWatermark("event_time", delay).groupBy(
-        F.window("event_time", slide).alias("pane"), "item_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = panes.groupBy(F.window(F.window_time("pane"), size, slide).alias("w"), "item_id").agg(
-        F.sum("n").alias("view_count")).select(F.col("w.end").alias("window_end"), "item_id", "view_count")
-    return published(job, counts, "window_end timestamp, rank int, item_id bigint, view_count bigint",
-                     [{"user_id": 0, "item_id": 0, "category_id": None, "behavior": "pv",
-                       "timestamp": END_OF_INPUT_SECONDS}] if last else [],
-                     finish=lambda rows: rank_hot_items(rows, n))
+    windows = SlidingWindowStream(
+        job, views(job.source(root)).withWatermark("event_time", delay), "event_time", size, slide, ["item_id"],
+        {"view_count": (F.count(F.lit(1)), "sum")}, finish=lambda counts: rank_hot_items(counts, n))
+    return windows.run({"user_id": 0, "item_id": 0, "category_id": None, "behavior": "pv",
+                        "timestamp": END_OF_INPUT_SECONDS} if last else None)
 
 
 def page_views_hourly(spark: SparkSession, root: str) -> DataFrame:

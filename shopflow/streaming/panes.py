@@ -81,13 +81,17 @@ class SlidingWindowStream:
             windows = self.finish(windows)
         windows.write.mode("overwrite").parquet(f"{self.job.output}/upto={hi}")
 
-    def run(self, marker_row: dict) -> DataFrame:
-        """Process all input, land the end marker, which closes the last panes, and publish the last windows."""
+    def run(self, marker_row: dict | None) -> DataFrame:
+        """Process all input, land the end marker, which closes the last panes, and publish the last windows.
+
+        Without a marker more input may follow, so windows that are still open are left for a later run.
+        """
         spark = self.job.spark
         self.job.run(self.start, marker_row)
-        newest = spark.read.schema(self.panes.schema).parquet(self.pane_store).agg(F.max("_p")).first()[0]
-        if newest is not None:
-            self.publish(newest + self.size_s)
+        if marker_row is not None:
+            newest = spark.read.schema(self.panes.schema).parquet(self.pane_store).agg(F.max("_p")).first()[0]
+            if newest is not None:
+                self.publish(newest + self.size_s)
         if done := _completed(spark, self.job.output):
             return spark.read.parquet(*(f"{self.job.output}/upto={mark}" for mark in done))
         empty = spark.createDataFrame([], self.panes.schema)

@@ -20,6 +20,16 @@ def test_hot_items_stream_equals_batch(spark, tables, tmp_path):
     assert collect_set(stream, *cols) == collect_set(batch, *cols)
 
 
+def test_hot_items_stream_holds_no_count_per_window(spark, tables, tmp_path):
+    root, job = tables(behavior_log=_log()), str(tmp_path / "job")
+    early = behavior.hot_items(spark, root, last=False, delay="40 days", job_dir=job)
+    assert early.columns == ["window_end", "rank", "item_id", "view_count"] and early.isEmpty()
+    held = spark.read.format("state-metadata").load(f"{job}/checkpoint").select("operatorId").distinct()
+    assert held.count() == 1  # panes only
+    done = behavior.hot_items(spark, root, delay="40 days", job_dir=job)
+    assert sorted(map(tuple, done.collect())) == sorted(map(tuple, behavior.hot_items_batch(spark, root).collect()))
+
+
 def test_resumable_count_equals_batch(spark, tables, tmp_path):
     root = tables(behavior_log=_log())
     got = collect_set(jobs.resumable_behavior_count(spark, root, rows_per_file=50,
