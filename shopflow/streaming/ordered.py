@@ -80,47 +80,6 @@ def in_event_order(stream: DataFrame, key: str, fields: Sequence[str], time_fiel
         run, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def jump_machine(threshold: float = 10.0) -> Machine:
-    """Alert when a reading differs from the sensor's previous reading by more than ``threshold``."""
-    def machine(sensor, rows, carry, wm):
-        out = []
-        prev = carry.get("prev")
-        for r in rows:
-            if prev is not None and abs(r["temperature"] - prev) > threshold:
-                out.append((sensor, pd.Timestamp(r["t_us"], unit="us"), prev, r["temperature"]))
-            prev = r["temperature"]
-        return out, ({"prev": prev} if prev is not None else {}), None
-    return machine
-
-
-def rising_machine(duration_s: int) -> Machine:
-    """A rise over the previous reading opens a timer due ``duration_s`` later; a flat or
-    falling reading cancels it; a reading at or after the due time (or the watermark
-    passing it) fires it."""
-    span = duration_s * 1_000_000
-
-    def machine(sensor, rows, carry, wm):
-        out = []
-        prev, timer = carry.get("prev"), carry.get("timer")
-        for r in rows:
-            t, v = r["t_us"], r["temperature"]
-            if timer and t >= timer[1]:
-                out.append((sensor, pd.Timestamp(timer[0], unit="us"), pd.Timestamp(timer[1], unit="us")))
-                timer = None
-            if prev is not None:
-                if v > prev and timer is None:
-                    timer = [t, t + span]
-                elif v <= prev:
-                    timer = None
-            prev = v
-        if timer and wm >= 0 and wm * 1_000_000 >= timer[1]:
-            out.append((sensor, pd.Timestamp(timer[0], unit="us"), pd.Timestamp(timer[1], unit="us")))
-            timer = None
-        carry = {"prev": prev, "timer": timer} if prev is not None else {}
-        return out, carry, (timer[1] // 1_000_000 + 1 if timer else None)
-    return machine
-
-
 def rolling_machine(step_time: int = 1, add: float = 10.0) -> Machine:
     """Per-sensor running state for every reading: the first is (its time, its value); each
     later one is (previous state time + ``step_time``, its value + ``add``)."""

@@ -1,3 +1,5 @@
+import pytest
+
 from shopflow.plans import behavior, orders
 from shopflow.streaming import jobs
 
@@ -145,6 +147,33 @@ def test_sensor_and_burst_streams_equal_batch(spark, data_dir, tmp_path):
             == collect_set(logins.login_fail_bursts(spark, root), *cols))
 
 
+def test_sensor_alerts_carry_over_from_one_run_to_the_next(spark, tmp_path):
+    import datetime as dt
+    from shopflow.plans import sensors
+    from shopflow.sources.tables import SCHEMAS
+    from shopflow.streaming.replay import Replay
+    hour, base = dt.timedelta(hours=1), dt.datetime(2026, 3, 1)
+    # made-up readings (sensor, hour, value): 1 rises on and on, 2 falls in time, 3 falls silent, 4 repeats a reading
+    early = [(1, 0, 1.0), (1, 1, 2.0), (2, 0, 1.0), (2, 1, 20.0), (3, 0, 1.0), (3, 2, 2.0), (4, 0, 1.0), (4, 1, 2.0), (4, 1, 2.0), (5, 3, 0.0)]
+    late = [(1, 20, 3.0), (1, 30, 4.0), (2, 20, 5.0), (5, 80, 0.0)]
+    cols = {"rising": ["sensor", "started", "fired_at"], "jumps": ["sensor", "reading_time", "previous", "current"]}
+    found = {}
+    for name, stream in (("rising", sensors.sensor_rising_alerts_stream), ("jumps", sensors.sensor_jump_alerts_stream)):
+        root, job, run = str(tmp_path / name), str(tmp_path / f"{name}-job"), Replay.run
+        for rows, last in ((early, False), (late, True)):
+            spark.createDataFrame([(s * 1000 + h, base + h * hour, s, "", v, None) for s, h, v in rows], SCHEMAS["events"]).coalesce(
+                1).write.mode("append").parquet(f"{root}/events.parquet")
+            with pytest.MonkeyPatch.context() as patch:
+                if not last:  # the log still grows
+                    patch.setattr(Replay, "run", lambda self, start, *markers: run(self, start))
+                found[name] = collect_set(stream(spark, root, delay="1 minute", job_dir=job), *cols[name])
+        held = spark.read.format("state-metadata").load(f"{job}/checkpoint").collect()
+        assert held and not any("python" in r.operatorName.lower() or "pandas" in r.operatorName.lower() for r in held), held
+    at = lambda h: base + h * hour
+    assert found["rising"] == [(1, at(1), at(25)), (1, at(30), at(54)), (3, at(2), at(26))]
+    assert found["jumps"] == [(2, at(1), 1.0, 20.0), (2, at(20), 20.0, 5.0)]
+
+
 def test_burst_stream_holds_sessions_without_a_python_call_per_user(spark, tables, tmp_path):
     from shopflow.plans import logins
     from tests.test_detectors import burst_reference
